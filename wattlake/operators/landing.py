@@ -31,12 +31,13 @@ def field_cells(landed: DataFrame) -> DataFrame:
     """
     recs = landed_records(landed)
     cells = recs.select("file_name", "run_date", "names", F.posexplode("fields").alias("pos", "raw"))
-    return cells.where(F.col("pos") < F.size("names")).select(
+    named = cells.where(F.col("pos") < F.size("names")).select(
         "file_name",
         "run_date",
         F.element_at("names", F.col("pos") + 1).alias("name"),
-        null_tokens_to_null(unquote_field(F.col("raw"))).alias("text"),
+        unquote_field(F.col("raw")).alias("text"),
     )
+    return named.select("file_name", "run_date", "name", null_tokens_to_null(F.col("text")).alias("text"))
 
 
 def infer_column_types(landed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.operators import landing as L
 from wattlake.operators import quality as Q
 from wattlake.plans.common import current
-from wattlake.sources.landed_csv import CSV_COLUMNS, header_fields, landed_records, typed_value, field_text
+from wattlake.sources.landed_csv import CSV_COLUMNS, header_fields, landed_records, select_columns
 from wattlake.sources.lake import DATE, LANDED, SOURCE, read_lake, write_snapshots
 from wattlake.sources.tables import read_table
 from wattlake.sources.workspace import work_dir
@@ -36,10 +36,7 @@ def _landed(spark, tables_dir):
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every landed CSV file under normalised column names."""
-    recs = landed_records(_landed(spark, tables_dir))
-    return recs.select(
-        "file_name", *[typed_value(field_text(n), t).alias(n) for n, t in CSV_COLUMNS]
-    )
+    return select_columns(landed_records(_landed(spark, tables_dir)), ("file_name",))
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,13 +70,16 @@ def parsed_snapshot_rows(landed: DataFrame, extra_names=()) -> DataFrame:
     """
     recs = landed_records(landed)
     known = {n for n, _ in CSV_COLUMNS}
-    return recs.select(
+    extra = [(n, "string") for n in extra_names if n not in known]
+    cols = [c for c in CSV_COLUMNS if c[0] != "commentaire" or "commentaire" in extra_names] + extra
+    ident = recs.select(
         F.col("run_date").cast("date").alias(DATE),
         F.col("file_name").alias(SOURCE),
         F.col("landed_at").alias(LANDED),
-        *[typed_value(field_text(n), t).alias(n) for n, t in CSV_COLUMNS if n != "commentaire"],
-        *[field_text(n).alias(n) for n in extra_names if n not in known or n == "commentaire"],
+        "names",
+        "fields",
     )
+    return select_columns(ident, (DATE, SOURCE, LANDED), cols)
 
 
 def header_names(landed: DataFrame) -> list[str]:

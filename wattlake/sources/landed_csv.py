@@ -10,13 +10,14 @@ Each landed file is one row (``file_name``, ``run_date``, ``landed_at``,
    lines are skipped.
 3. ``posexplode`` turns records into rows. The first record is the header; its
    normalised names travel with every data row, so files with reordered, renamed
-   or extra columns are read by name without any join.
+   or extra columns are read by name without any join. Records are then
+   hash-distributed, so a very large file is parsed by many tasks.
 4. Each data record is cut into fields, the wanted fields are picked by header
    position, unquoted, and null tokens become NULL. Missing trailing fields of a
    short row are NULL.
 
-A file is read by one task (as with any unsplittable CSV), and every step after
-the explode is a narrow projection that whole-stage code generation fuses.
+Only the cut into records runs in the task holding a file's text (a landed file
+is one value); every step after the explode is a narrow projection.
 """
 
 from __future__ import annotations
@@ -85,9 +86,13 @@ def landed_records(landed: DataFrame) -> DataFrame:
         "landed_at",
         "raw_names",
         F.transform("raw_names", normalize_header_name).alias("names"),
-        F.posexplode("_records").alias("record_no", "_record"),
+        F.posexplode_outer("_records").alias("record_no", "_record"),
     )
-    return named.where(F.col("record_no") > 0).select(
+    # Cutting a file into records happens in the task that holds its text; the
+    # per-field work is then spread by record, so one very large file does not
+    # leave a single task parsing all of its rows.
+    spread = named.where(F.col("record_no") > 0).repartition("file_name", "record_no")
+    return spread.select(
         "file_name",
         "run_date",
         "landed_at",
@@ -135,6 +140,31 @@ def typed_value(text: Column, dtype: str) -> Column:
     return text
 
 
+def select_columns(records: DataFrame, keep, columns=CSV_COLUMNS, typed: bool = True) -> DataFrame:
+    """Project record rows to ``keep`` plus the named columns, in three steps.
+
+    Picking the raw field, unquoting it and typing it are separate projections,
+    so every regular expression runs once per field; a single projection would
+    repeat the shared sub-expressions for each use.
+    """
+    keep = list(keep)
+    raw = records.select(
+        *keep,
+        *[
+            F.when(
+                F.array_position(F.col("names"), F.lit(n)) > 0,
+                F.try_element_at(F.col("fields"), F.array_position(F.col("names"), F.lit(n)).cast("int")),
+            ).alias(n)
+            for n, _ in columns
+        ],
+    )
+    texts = raw.select(*keep, *[unquote_field(F.col(n)).alias(n) for n, _ in columns])
+    nulled = texts.select(*keep, *[null_tokens_to_null(F.col(n)).alias(n) for n, _ in columns])
+    if not typed:
+        return nulled
+    return nulled.select(*keep, *[typed_value(F.col(n), t).alias(n) for n, t in columns])
+
+
 def field_values(records: DataFrame, columns=CSV_COLUMNS) -> list[Column]:
     """Typed column expressions over :func:`landed_records` rows."""
     return [typed_value(field_text(name), dtype).alias(name) for name, dtype in columns]
@@ -146,5 +176,4 @@ def parse_landed_files(landed: DataFrame, columns=CSV_COLUMNS) -> DataFrame:
     A column that a file lacks is NULL in its rows; other columns are dropped.
     Repeated lines give repeated rows.
     """
-    recs = landed_records(landed)
-    return recs.select("file_name", "run_date", "landed_at", "record_no", *field_values(recs, columns))
+    return select_columns(landed_records(landed), ("file_name", "run_date", "landed_at", "record_no"), columns)
