@@ -203,6 +203,26 @@ def upsert_summaries(spark: SparkSession, root: str, new_rows: DataFrame, update
     _rewrite_dates(out.checkpoint(eager=True), root)
 
 
+def rebuild_dates(spark: SparkSession, root: str, base_root: str, new_rows: DataFrame, dates: list[str]) -> None:
+    """Set ``dates`` of the KPI table to ``base`` upserted with ``new_rows``.
+
+    ``base_root`` is the table as it stood before a series of provisional loads
+    (such as a stream that may see a landing superseded later). Rebuilding a date
+    from the base, instead of upserting onto its latest state, drops rows that
+    only a superseded landing produced, while rows of the base are never
+    deleted. A date without new rows returns to its base rows.
+    """
+    staged = new_rows.select(*[f.name for f in KPI_SCHEMA.fields]).checkpoint(eager=True)
+    wanted = [F.lit(d).cast("date") for d in dates]
+    base = read_table_at(spark, base_root, KPI_SCHEMA).where(F.col(DATE).isin(wanted))
+    kept = base.join(staged.select(*KPI_KEYS), list(KPI_KEYS), "left_anti")
+    merged = kept.unionByName(staged).checkpoint(eager=True)
+    _rewrite_dates(merged, root)
+    present = {str(r[0]) for r in merged.select(DATE).distinct().collect()}
+    for d in sorted(set(dates) - present):
+        merged.where(F.lit(False)).drop(DATE).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{DATE}={d}")
+
+
 def check_constraints(candidates: DataFrame) -> None:
     """Raise :class:`ConstraintViolation` when any candidate row breaks a rule."""
     bad = kpi_violations(candidates).limit(5).collect()
