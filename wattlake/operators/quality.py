@@ -338,3 +338,64 @@ def failure_reasons(df: DataFrame, rules: RuleSet = DEFAULT_RULES) -> Column:
             labels.append(F.when(~non_negative(F.col(c), _dtype(df, c)), F.lit(f"non_negative:{c}")))
     labels.append(F.when(~F.col("unique_ok"), F.lit("unique")))
     return F.array_sort(F.filter(F.array(*labels), lambda x: x.isNotNull()))
+
+
+def valid_counts_many(df: DataFrame, rule_sets: dict[str, RuleSet], keys=(DATE,)) -> DataFrame:
+    """Valid counts and verdicts of several rule sets in one scan and one shuffle.
+
+    Rule sets that share a critical key share a grouping set; the row rules of
+    every set are counted side by side. ``GROUPING SETS`` over the distinct
+    critical keys expands each row once per key before the partial aggregate,
+    and a second aggregate per key and grouping id turns group counts into
+    valid-row counts. Columns: ``rule_set``, ``keys``, ``valid_rows``,
+    ``total_rows``, ``valid_ratio``, ``threshold`` and ``passed``.
+    """
+    names = sorted(rule_sets)
+    for n in names:
+        rule_sets[n].check_usable()
+        require_columns(df, rule_sets[n])
+    key_sets = sorted({tuple(rule_sets[n].critical) for n in names})
+    group_cols = [*keys, *sorted({c for ks in key_sets for c in ks})]
+    oks = [F.count_if(row_rules_flag(df, rule_sets[n])).alias(f"_ok{i}") for i, n in enumerate(names)]
+
+    def gid(ks) -> int:
+        inside = set(keys) | set(ks)
+        bits = 0
+        for c in group_cols:
+            bits = (bits << 1) | (0 if c in inside else 1)
+        return bits
+
+    if len(key_sets) == 1:
+        grouped = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), *oks, F.lit(0).alias("_gid"))
+    else:
+        grouped = df.groupingSets([[*keys, *ks] for ks in key_sets], *group_cols).agg(
+            F.count(F.lit(1)).alias("_n"), *oks, F.grouping_id().alias("_gid")
+        )
+    per = grouped.groupBy(*keys, "_gid").agg(
+        F.sum("_n").cast("bigint").alias("_total"),
+        *[
+            F.sum(F.when(F.col("_n") == 1, F.col(f"_ok{i}")).otherwise(F.lit(0))).cast("bigint").alias(f"_v{i}")
+            for i in range(len(names))
+        ],
+    )
+    parts = []
+    for i, n in enumerate(names):
+        rules = rule_sets[n]
+        want = 0 if len(key_sets) == 1 else gid(rules.critical)
+        ratio = F.when(F.col("_total") > 0, F.col(f"_v{i}") / F.col("_total")).cast("double")
+        thr, passed = gate_columns(ratio, rules.threshold)
+        parts.append(
+            per.where(F.col("_gid") == want).select(
+                F.lit(n).alias("rule_set"),
+                *keys,
+                F.col(f"_v{i}").alias("valid_rows"),
+                F.col("_total").alias("total_rows"),
+                ratio.alias("valid_ratio"),
+                thr,
+                passed,
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -176,17 +176,17 @@ def _rewrite_dates(rows: DataFrame, root: str) -> None:
 def upsert_kpis(spark: SparkSession, root: str, new_rows: DataFrame) -> None:
     """Insert or replace rows on (date, category); rewrite only the touched dates.
 
-    ``new_rows`` must already have the storage types. Old rows of the touched
-    dates whose key is not new are kept. The new rows are staged in a checkpoint
-    first, so the old partitions are read once and never re-read after the
-    rewrite starts.
+    ``new_rows`` must already have the storage types and should be materialised
+    (checkpointed) by the caller, as it is read three times. Old rows of the
+    touched dates whose key is not new are kept.
     """
-    staged = new_rows.select(*[f.name for f in KPI_SCHEMA.fields]).checkpoint(eager=True)
+    staged = new_rows.select(*[f.name for f in KPI_SCHEMA.fields])
     touched = staged.select(DATE).distinct()
     old = read_table_at(spark, root, KPI_SCHEMA).join(touched, DATE, "left_semi")
     kept = old.join(staged.select(*KPI_KEYS), list(KPI_KEYS), "left_anti")
-    merged = kept.unionByName(staged).checkpoint(eager=True)
-    _rewrite_dates(merged, root)
+    # The dynamic overwrite commits only after every task has read the old
+    # partitions, so a lost task re-reads them intact.
+    _rewrite_dates(kept.unionByName(staged), root)
 
 
 def upsert_summaries(spark: SparkSession, root: str, new_rows: DataFrame, update=SUMMARY_LOAD_COLUMNS) -> None:
@@ -194,13 +194,14 @@ def upsert_summaries(spark: SparkSession, root: str, new_rows: DataFrame, update
 
     A NULL in a new row overwrites (presence of the row decides, not the value);
     columns outside ``update`` keep their stored values and are NULL on insert.
+    ``new_rows`` should be materialised by the caller.
     """
-    staged = new_rows.select(DATE, *update).checkpoint(eager=True)
+    staged = new_rows.select(DATE, *update)
     old = read_table_at(spark, root, SUMMARY_SCHEMA).join(staged.select(DATE), DATE, "left_semi")
     kept_cols = [f.name for f in SUMMARY_SCHEMA.fields if f.name != DATE and f.name not in update]
     merged = staged.join(old.select(DATE, *kept_cols), DATE, "left")
     out = merged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SUMMARY_SCHEMA.fields])
-    _rewrite_dates(out.checkpoint(eager=True), root)
+    _rewrite_dates(out, root)
 
 
 def rebuild_dates(spark: SparkSession, root: str, base_root: str, new_rows: DataFrame, dates: list[str]) -> None:
@@ -212,7 +213,7 @@ def rebuild_dates(spark: SparkSession, root: str, base_root: str, new_rows: Data
     only a superseded landing produced, while rows of the base are never
     deleted. A date without new rows returns to its base rows.
     """
-    staged = new_rows.select(*[f.name for f in KPI_SCHEMA.fields]).checkpoint(eager=True)
+    staged = new_rows.select(*[f.name for f in KPI_SCHEMA.fields])
     wanted = [F.lit(d).cast("date") for d in dates]
     base = read_table_at(spark, base_root, KPI_SCHEMA).where(F.col(DATE).isin(wanted))
     kept = base.join(staged.select(*KPI_KEYS), list(KPI_KEYS), "left_anti")

@@ -43,7 +43,7 @@ FROM parts WHERE categorie_activite IS NOT NULL
 def category_kpis(spark: SparkSession, tables_dir: str, ds: str = "2025-03-04") -> DataFrame:
     """The reported KPIs of one snapshot; fails when it has no usable category."""
     snapshot = snapshot_of(records(spark, tables_dir), ds)
-    out = K.category_kpis(snapshot).drop(K.DATE)
+    out = K.category_kpis(snapshot).drop(K.DATE).persist()
     if out.isEmpty():
         raise K.NoUsableCategoryError(f"no usable category on {ds}")
     return out
@@ -115,7 +115,7 @@ WHERE rank <= 5
 def daily_summary(spark: SparkSession, tables_dir: str, ds: str = "2025-03-04") -> DataFrame:
     """The one-row summary of a snapshot; fails when it has no usable category."""
     snapshot = snapshot_of(records(spark, tables_dir), ds)
-    out = K.daily_summary(snapshot)
+    out = K.daily_summary(snapshot).persist()
     if out.isEmpty():
         raise K.NoUsableCategoryError(f"no usable category on {ds}")
     return out

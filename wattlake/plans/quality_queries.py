@@ -223,21 +223,18 @@ FROM cur GROUP BY ALL HAVING count(*) >= 2"""
 
 
 def gate_by_rule_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid share and verdict of every rule set with a critical column on every snapshot."""
-    df = current(spark, tables_dir)
-    out = None
-    for name, rules in sorted(rule_sets(spark, tables_dir).items()):
-        if not rules.critical:
-            continue
-        counts = Q.valid_counts(df, rules)
-        _, passed = Q.gate_columns(F.col("valid_ratio"), rules.threshold)
-        part = counts.select(F.lit(name).alias("rule_set"), DATE, "valid_rows", "total_rows", "valid_ratio", passed)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
+    """Valid share and verdict of every rule set with a critical column on every snapshot.
+
+    All rule sets are evaluated in one scan (see ``valid_counts_many``); a set
+    without a critical column is rejected and gives no row.
+    """
+    usable_sets = {n: r for n, r in rule_sets(spark, tables_dir).items() if r.critical}
+    if not usable_sets:
         return spark.createDataFrame(
             [], "rule_set string, date_execution date, valid_rows bigint, total_rows bigint, valid_ratio double, passed boolean"
         )
-    return out
+    counts = Q.valid_counts_many(current(spark, tables_dir), usable_sets)
+    return counts.select("rule_set", DATE, "valid_rows", "total_rows", "valid_ratio", "passed")
 
 
 def _gate_sql(name: str, critical, numeric, date_col: bool) -> str:

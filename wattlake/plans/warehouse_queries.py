@@ -84,6 +84,7 @@ SELECT DISTINCT * FROM (
 
 def load_kpis(spark: SparkSession, root: str, rounded: DataFrame) -> None:
     """Check and upsert rounded category KPIs into the KPI table at ``root``."""
+    # One materialisation feeds the constraint check and the upsert.
     candidates = W.kpi_candidates(rounded).checkpoint(eager=True)
     W.check_constraints(candidates)
     W.upsert_kpis(spark, root, W.to_storage(candidates, W.KPI_SCHEMA))
@@ -93,7 +94,7 @@ def load_summary(spark: SparkSession, root: str, summary: DataFrame) -> None:
     """Partially upsert daily summaries into the summary table at ``root``."""
     candidates = W.summary_candidates(summary)
     stored = W.to_storage(candidates, W.SUMMARY_SCHEMA).select(W.DATE, *W.SUMMARY_LOAD_COLUMNS)
-    W.upsert_summaries(spark, root, stored)
+    W.upsert_summaries(spark, root, stored.checkpoint(eager=True))
 
 
 def warehouse_load_kpis(
@@ -162,7 +163,7 @@ def quality_ratio_history(spark: SparkSession, tables_dir: str, target_dir: str
     updates = ratios.join(stored, W.DATE, "left_semi").select(
         W.DATE, W.ratio_to_storage(F.col("valid_ratio")).alias("quality_ratio")
     )
-    W.upsert_summaries(spark, root, updates, update=("quality_ratio",))
+    W.upsert_summaries(spark, root, updates.checkpoint(eager=True), update=("quality_ratio",))
     return W.read_table_at(spark, root, W.SUMMARY_SCHEMA)
 
 
