@@ -61,7 +61,7 @@ def intensity_quantiles(df: DataFrame, keys=KEYS, quantiles=(0.5, 0.9)) -> DataF
     )
 
 
-def sigma_clipped_means(df: DataFrame, keys=KEYS, sigmas: float = 3.0, max_passes: int = 1000) -> DataFrame:
+def sigma_clipped_means(df: DataFrame, keys=KEYS, sigmas: float = 3.0) -> DataFrame:
     """Mean row intensity per key and category after iterative sigma clipping.
 
     Each pass computes the mean and population standard deviation of the kept
@@ -70,7 +70,9 @@ def sigma_clipped_means(df: DataFrame, keys=KEYS, sigmas: float = 3.0, max_passe
     both counts the drops of the current statistics and computes the next
     statistics, plus a broadcast join of the per-group statistics; the kept rows
     are checkpointed between passes so lineage stays short. Only the number of
-    groups still clipping reaches the driver.
+    groups still clipping reaches the driver. Every pass that continues removes
+    at least one value, so the loop ends after at most as many passes as the
+    largest group has values.
     """
     spark = df.sparkSession
     grp = [*keys, CATEGORY]
@@ -85,7 +87,9 @@ def sigma_clipped_means(df: DataFrame, keys=KEYS, sigmas: float = 3.0, max_passe
     stats = first.select(*grp, "m", "s", "n").checkpoint(eager=True)
     active = vals.checkpoint(eager=True)
     done = None
-    for k in range(1, max_passes + 1):
+    k = 0
+    while True:
+        k += 1
         flagged = active.join(stats, grp).withColumn("_drop", F.abs(F.col("x") - F.col("m")) > F.lit(sigmas) * F.col("s"))
         nxt = flagged.groupBy(*grp).agg(
             F.count_if("_drop").alias("dropped"),
