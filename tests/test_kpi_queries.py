@@ -17,6 +17,8 @@ CASES = [
     (q.kpi_by_category_and_year, q.KPI_BY_CATEGORY_AND_YEAR_SQL),
     (q.kpi_hierarchy_rollup, q.KPI_HIERARCHY_ROLLUP_SQL),
     (q.monthly_evolution, q.MONTHLY_EVOLUTION_SQL),
+    (q.kpi_by_climate_zone, q.KPI_BY_CLIMATE_ZONE_SQL),
+    (q.kpi_by_department, q.KPI_BY_DEPARTMENT_SQL),
 ]
 
 

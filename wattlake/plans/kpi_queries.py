@@ -216,3 +216,35 @@ FROM g a LEFT JOIN g b
   ON a.date_execution = b.date_execution AND a.categorie_activite = b.categorie_activite
  AND b.month = (a.month - INTERVAL 1 MONTH)::DATE
 """
+
+
+def kpi_by_climate_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and climate zone: usable rows, area, consumption and intensity.
+
+    Heating and cooling needs differ by climate zone, so intensities are best
+    compared within a zone.
+    """
+    return B.kpi_by_dimension(current(spark, tables_dir), "zone_climatique")
+
+
+def _by_dimension_sql(column: str) -> str:
+    return f"""WITH {CURRENT_SQL}, {USABLE_SQL}
+SELECT date_execution, {column}, count(*)::BIGINT AS usable_rows,
+       sum(surface_declaree::DECIMAL(38,6))::DOUBLE AS total_surface_m2,
+       sum(consommation_declaree::DECIMAL(38,6))::DOUBLE AS total_consumption,
+       sum(consommation_declaree::DECIMAL(38,6))::DOUBLE / sum(surface_declaree::DECIMAL(38,6))::DOUBLE AS intensity,
+       round_even(round_even(sum(consommation_declaree::DECIMAL(38,6))::DOUBLE
+                             / sum(surface_declaree::DECIMAL(38,6))::DOUBLE * 10000, 0) / 10000 * 100, 0) / 100
+         AS intensity_2dp
+FROM usable GROUP BY 1, 2"""
+
+
+KPI_BY_CLIMATE_ZONE_SQL = _by_dimension_sql("zone_climatique")
+
+
+def kpi_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and department code: usable rows, area, consumption and intensity."""
+    return B.kpi_by_dimension(current(spark, tables_dir), "code_departement")
+
+
+KPI_BY_DEPARTMENT_SQL = _by_dimension_sql("code_departement")
