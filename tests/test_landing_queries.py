@@ -13,8 +13,8 @@ from wattlake.functions.text import NULL_TOKENS
 from wattlake.plans import landing_queries as q
 from wattlake.sources.landed_csv import CSV_COLUMNS, landed_records, field_text
 
-INT_RE = re.compile(r"^\s*[+-]?\d+\s*$")
-DEC_RE = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+INT_RE = re.compile(r"^[+-]?\d+\Z")
+DEC_RE = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\Z")
 
 
 def _records(content):

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
 # An optional sign and digits: the integer form of a CSV field.
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 # A decimal number with '.' as decimal point and an optional exponent.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Boolean words in any letter case.
-BOOLEAN_TEXT = r"^(?i)(true|false)$"
+BOOLEAN_TEXT = r"^(?i)(true|false)\z"
 
 
 def _is_float(dtype: DataType | None) -> bool:
@@ -54,7 +54,7 @@ def _format_regex(fmt: str) -> str:
             out.append(r"\d")
         else:
             out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def valid_date(col: Column, fmt: str) -> Column:
