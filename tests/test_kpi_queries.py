@@ -25,3 +25,21 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, sf_dir, fn, sql):
     assert_matches_sql(fn(spark, sf_dir), duck, sql)
+
+
+def test_spelling_variants_match_python(spark, duck, sf_dir):
+    import unicodedata
+    from collections import defaultdict
+
+    from tests.compare import assert_same_rows, spark_rows
+    from wattlake.plans.common import CURRENT_SQL
+
+    rows = duck.execute(
+        f"WITH {CURRENT_SQL} SELECT categorie_activite, count(*), count(DISTINCT date_execution) "
+        "FROM cur WHERE categorie_activite IS NOT NULL GROUP BY 1"
+    ).fetchall()
+    by_canon = defaultdict(list)
+    for spelling, n, dates in rows:
+        by_canon[unicodedata.normalize("NFC", spelling).strip().lower()].append((spelling, n, dates))
+    expected = [(c, s, n, d) for c, group in by_canon.items() if len(group) >= 2 for s, n, d in group]
+    assert_same_rows(spark_rows(q.category_spelling_variants(spark, sf_dir)), expected)

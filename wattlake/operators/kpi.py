@@ -150,27 +150,26 @@ def category_totals(rounded: DataFrame, keys=KEYS) -> DataFrame:
     )
 
 
-def daily_summary(df: DataFrame, keys=KEYS) -> DataFrame:
-    """One summary row per snapshot from one scan of its usable rows.
-
-    Category figures (totals, top category, count) exclude NULL-category rows;
-    the mean consumption and the row count include them.
-    """
-    partials = category_partials(df, keys)
+def kpis_from_partials(partials: DataFrame, keys=KEYS) -> DataFrame:
+    """Rounded category KPIs from :func:`category_partials` (NULL category dropped)."""
     named = partials.where(F.col(CATEGORY).isNotNull())
     kpi = named.select(
         *keys,
         CATEGORY,
-        "nb_declarations",
+        F.col("nb_declarations").cast("bigint").alias("nb_declarations"),
         F.col("total_surface_m2").cast("double").alias("total_surface_m2"),
         F.col("total_consumption").cast("double").alias("total_consumption"),
         (F.col("total_consumption").cast("double") / F.col("usable_rows")).alias("avg_consumption"),
     )
-    rounded = rounded_kpis(kpi, keys)
+    return rounded_kpis(kpi, keys)
+
+
+def summary_from_partials(partials: DataFrame, keys=KEYS) -> DataFrame:
+    """Daily summaries from :func:`category_partials`; see :func:`daily_summary`."""
+    rounded = kpis_from_partials(partials, keys)
     cats = category_totals(rounded, keys).join(top_by_intensity(rounded, keys), list(keys))
     rows = row_totals(partials, keys)
-    joined = cats.join(rows, list(keys), "inner")
-    return joined.select(
+    return cats.join(rows, list(keys), "inner").select(
         *keys,
         "total_declarations",
         "total_consumption_kwh",
@@ -181,6 +180,15 @@ def daily_summary(df: DataFrame, keys=KEYS) -> DataFrame:
     )
 
 
+def daily_summary(df: DataFrame, keys=KEYS) -> DataFrame:
+    """One summary row per snapshot from one scan of its usable rows.
+
+    Category figures (totals, top category, count) exclude NULL-category rows;
+    the mean consumption and the row count include them.
+    """
+    return summary_from_partials(category_partials(df, keys), keys)
+
+
 def top_n_categories(rounded: DataFrame, n: int = 5, keys=KEYS) -> DataFrame:
     """Per key, the ``n`` highest rounded intensities with their rank.
 

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.validity import (
     any_valid_date,
-    is_decimal_text,
     is_integer_text,
     is_present,
     non_negative,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlake.operators import snapshots as snap
 from wattlake.operators.kpi import usable_rows as _usable

@@ -88,14 +88,17 @@ def write_snapshots(
     Dynamic partition overwrite replaces exactly the dates present in ``rows``
     and leaves every other date untouched. Dates listed in ``dates`` that get no
     row are replaced by an empty partition, so a rerun with an empty file empties
-    its date instead of keeping the old rows. The written dates and the row count
-    are observed during the write itself, without a second pass, and returned.
+    its date instead of keeping the old rows. The written dates, the row count
+    and the row count of each listed date are observed during the write itself,
+    without a second pass, and returned.
     """
+    wanted = sorted(set(dates))
     obs = Observation("snapshot_write")
     observed = rows.observe(
         obs,
         F.collect_set(F.col(DATE).cast("string")).alias("dates"),
         F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(DATE) == F.lit(d).cast("date")).alias(f"rows_{i}") for i, d in enumerate(wanted)],
     )
     (
         observed.write.mode("overwrite")
@@ -106,7 +109,7 @@ def write_snapshots(
     )
     metrics = obs.get
     present = set(metrics.get("dates") or [])
-    for d in sorted(set(dates) - present):
+    for d in sorted(set(wanted) - present):
         (
             rows.where(F.lit(False))
             .drop(DATE)
@@ -114,7 +117,11 @@ def write_snapshots(
             .option("compression", "snappy")
             .parquet(f"{lake_root.rstrip('/')}/{DATE}={d}")
         )
-    return {"dates": sorted(present), "rows": int(metrics.get("rows") or 0)}
+    return {
+        "dates": sorted(present),
+        "rows": int(metrics.get("rows") or 0),
+        "rows_by_date": {d: int(metrics.get(f"rows_{i}") or 0) for i, d in enumerate(wanted)},
+    }
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
