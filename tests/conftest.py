@@ -72,3 +72,11 @@ def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def data_case(request, data_root):
+    """A table folder and its DuckDB views: the regular tables and the odd copy
+    (nulls, repeated rows and repeated keys)."""
+    folder = os.path.join(data_root, request.param)
+    return folder, duck_for(folder)

@@ -15,8 +15,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, duck, sf_dir, fn, sql):
-    assert_matches_sql(fn(spark, sf_dir), duck, sql)
+def test_matches_sql(spark, data_case, fn, sql):
+    folder, duck = data_case
+    assert_matches_sql(fn(spark, folder), duck, sql)
 
 
 def test_top5_view_is_registered(spark, sf_dir):
