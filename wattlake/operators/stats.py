@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from wattlake.operators.kpi import CATEGORY, CONSUMPTION, KEYS, SURFACE, usable_rows
+from wattlake.sources.workspace import ensure_checkpoint_dir
 from wattlake.operators.quality import CRITICAL_COLUMNS, DEFAULT_RULES, RuleSet, row_rules_flag
 
 # Relative standard deviation asked of the distinct-count sketch (1%: a 5%
@@ -74,7 +75,7 @@ def sigma_clipped_means(df: DataFrame, keys=KEYS, sigmas: float = 3.0) -> DataFr
     at least one value, so the loop ends after at most as many passes as the
     largest group has values.
     """
-    spark = df.sparkSession
+    ensure_checkpoint_dir(df.sparkSession)
     grp = [*keys, CATEGORY]
     vals = usable_rows(df).where(F.col(CATEGORY).isNotNull()).select(*grp, row_intensity().alias("x"))
     first = vals.groupBy(*grp).agg(

@@ -213,6 +213,9 @@ def rebuild_dates(spark: SparkSession, root: str, base_root: str, new_rows: Data
     only a superseded landing produced, while rows of the base are never
     deleted. A date without new rows returns to its base rows.
     """
+    from wattlake.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     staged = new_rows.select(*[f.name for f in KPI_SCHEMA.fields])
     wanted = [F.lit(d).cast("date") for d in dates]
     base = read_table_at(spark, base_root, KPI_SCHEMA).where(F.col(DATE).isin(wanted))

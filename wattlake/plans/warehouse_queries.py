@@ -17,7 +17,7 @@ from wattlake.plans.common import CURRENT_SQL, PARTIALS_SQL, ROUNDED_SQL, USABLE
 from wattlake.plans.quality_queries import _NON_NEG, _NOT_NULL, _UNIQUE
 from wattlake.sources.lake import snapshot_of
 from wattlake.sources.tables import read_table
-from wattlake.sources.workspace import work_dir
+from wattlake.sources.workspace import ensure_checkpoint_dir, work_dir
 
 _WITH = f"WITH {CURRENT_SQL}, {USABLE_SQL}, {PARTIALS_SQL}, {ROUNDED_SQL}"
 _PROJECTED = """
@@ -31,6 +31,7 @@ projected AS (
 
 def copy_history(spark: SparkSession, tables_dir: str, name: str, target_dir: str | None = None) -> str:
     """Copy a stored history table into a fresh date-partitioned folder."""
+    ensure_checkpoint_dir(spark)
     schema = W.KPI_SCHEMA if name == "kpi_history" else W.SUMMARY_SCHEMA
     root = target_dir or work_dir(spark, name)
     src = read_table(spark, tables_dir, name)
@@ -84,6 +85,7 @@ SELECT DISTINCT * FROM (
 
 def load_kpis(spark: SparkSession, root: str, rounded: DataFrame) -> None:
     """Check and upsert rounded category KPIs into the KPI table at ``root``."""
+    ensure_checkpoint_dir(spark)
     # One materialisation feeds the constraint check and the upsert.
     candidates = W.kpi_candidates(rounded).checkpoint(eager=True)
     W.check_constraints(candidates)
@@ -92,6 +94,7 @@ def load_kpis(spark: SparkSession, root: str, rounded: DataFrame) -> None:
 
 def load_summary(spark: SparkSession, root: str, summary: DataFrame) -> None:
     """Partially upsert daily summaries into the summary table at ``root``."""
+    ensure_checkpoint_dir(spark)
     candidates = W.summary_candidates(summary)
     stored = W.to_storage(candidates, W.SUMMARY_SCHEMA).select(W.DATE, *W.SUMMARY_LOAD_COLUMNS)
     W.upsert_summaries(spark, root, stored.checkpoint(eager=True))

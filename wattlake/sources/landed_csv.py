@@ -80,12 +80,22 @@ def landed_records(landed: DataFrame) -> DataFrame:
         F.transform(split_fields(F.element_at("_records", 1)), unquote_field).alias("raw_names"),
         "_records",
     )
-    named = with_header.select(
+    # Header names are normalised once per file, before the explode; in the
+    # same projection as the generator they would be recomputed for every record.
+    header_named = with_header.select(
         "file_name",
         "run_date",
         "landed_at",
         "raw_names",
         F.transform("raw_names", normalize_header_name).alias("names"),
+        "_records",
+    )
+    named = header_named.select(
+        "file_name",
+        "run_date",
+        "landed_at",
+        "raw_names",
+        "names",
         F.posexplode_outer("_records").alias("record_no", "_record"),
     )
     # Cutting a file into records happens in the task that holds its text; the

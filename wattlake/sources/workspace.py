@@ -26,8 +26,13 @@ def _shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of the job ``name`` under the shared root."""
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: keep the session's folder, else set one."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{_shared_root(spark)}/checkpoints")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of the job ``name`` under the shared root."""
+    ensure_checkpoint_dir(spark)
     return f"{_shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -90,6 +90,10 @@ def kpi_upsert_batch(spark: SparkSession, store_root: str, kpi_table: str, base_
     """
     from wattlake.operators import warehouse as W
 
+    from wattlake.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         dates = store_batch(batch, batch_id, store_root)
         if not dates:
