@@ -69,7 +69,9 @@ def test_rerun_changes_nothing_and_report_json_matches(spark, small_dir, scratch
     again = _tables(spark, where)
     assert_same_rows(again[0], tables[0])
     assert_same_rows(again[1], tables[1])
-    doc = json.loads(first["report_json"])
+    stored = spark.read.parquet(where.reports).where("execution_date = '2025-03-11'").collect()
+    assert len(stored) == 1
+    doc = json.loads(stored[0]["report_json"])
     assert set(doc) == {
         "pipeline", "execution_date", "status", "rows_extracted", "rows_processed", "nb_categories",
         "total_consumption_kwh", "avg_consumption_kwh", "top_energy_category",
