@@ -114,3 +114,16 @@ def test_ingest_keeps_extra_columns(spark, small_dir, scratch):
     assert "commentaire" in read_lake(spark, lake).columns
     landed = spark.read.parquet(f"{small_dir}/landed_files.parquet")
     assert "commentaire" in header_names(landed)
+
+
+@pytest.mark.parametrize("fn,sql", [(jobs.daily_report, jobs.DAILY_REPORT_SQL), (jobs.report_history, jobs.REPORT_HISTORY_SQL)])
+def test_reports_match_sql_and_their_json(spark, data_case, fn, sql):
+    from tests.compare import assert_matches_sql
+
+    folder, duck = data_case
+    df = fn(spark, folder)
+    assert_matches_sql(df.drop("report_json"), duck, sql)
+    for r in df.collect():
+        doc = json.loads(r["report_json"])
+        for k, v in doc.items():
+            assert v == pytest.approx(r[k]) if isinstance(v, float) else v == r[k]
