@@ -139,3 +139,16 @@ def test_required_columns_and_landed_gate(spark, sf_dir):
     for fname, run_date, col in expected:
         assert gate[run_date]["passed"] is None
         assert col in gate[run_date]["missing_columns"]
+
+
+def test_colliding_header_is_rejected(spark, scratch):
+    from wattlake.plans.landing_queries import HeaderCollisionError, colliding_files, ingest
+
+    # Made-up file whose header has "Code Departement" twice once normalised.
+    content = "annee_consommation,Code Departement,code_departement\n2020,75,75\n"
+    landed = spark.createDataFrame(
+        [("dup.csv", "2025-01-01", content)], "file_name string, run_date string, content string"
+    ).selectExpr("file_name", "CAST(run_date AS DATE) AS run_date", "current_timestamp() AS landed_at", "content")
+    assert colliding_files(landed) == ["dup.csv"]
+    with pytest.raises(HeaderCollisionError):
+        ingest(spark, landed, f"{scratch}/collide_lake")

@@ -87,11 +87,25 @@ def header_names(landed: DataFrame) -> list[str]:
     return sorted(r[0] for r in header_fields(landed).select("name").distinct().collect())
 
 
+class HeaderCollisionError(ValueError):
+    """Two header fields of a landed file normalise to the same column name."""
+
+
+def colliding_files(landed: DataFrame) -> list[str]:
+    """Landed files whose normalised header repeats a name (at most one row each)."""
+    hit = L.normalized_headers(landed).where("collides").select("file_name").distinct()
+    return sorted(r[0] for r in hit.collect())
+
+
 def ingest(spark: SparkSession, landed: DataFrame, lake_root: str) -> dict:
     """Parse landed files and write each run date's snapshot, replacing that date.
 
+    A file whose header repeats a name is rejected before anything is written.
     Returns the written dates and row count, observed during the write.
     """
+    bad = colliding_files(landed)
+    if bad:
+        raise HeaderCollisionError("header names collide in " + ", ".join(bad))
     extra = [n for n in header_names(landed) if n not in {c for c, _ in CSV_COLUMNS} or n == "commentaire"]
     rows = parsed_snapshot_rows(landed, extra)
     dates = [str(r[0]) for r in landed.select(F.col("run_date").cast("string")).distinct().collect()]
@@ -123,6 +137,9 @@ def snapshot_replace(
     seed = current(spark, tables_dir).withColumn("nombre_declaration", F.col("nombre_declaration").cast("double"))
     write_snapshots(seed, lake)
     landed = _landed(spark, tables_dir).where(F.col("run_date") == F.lit(ds).cast("date"))
+    bad = colliding_files(landed)
+    if bad:
+        raise HeaderCollisionError("header names collide in " + ", ".join(bad))
     extra = [n for n in header_names(landed) if n not in {c for c, _ in CSV_COLUMNS} or n == "commentaire"]
     write_snapshots(parsed_snapshot_rows(landed, extra), lake, [ds])
     return (
