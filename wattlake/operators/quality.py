@@ -336,7 +336,7 @@ def failure_reasons(df: DataFrame, rules: RuleSet = DEFAULT_RULES) -> Column:
         if c in df.columns:
             labels.append(F.when(~non_negative(F.col(c), _dtype(df, c)), F.lit(f"non_negative:{c}")))
     labels.append(F.when(~F.col("unique_ok"), F.lit("unique")))
-    return F.array_sort(F.filter(F.array(*labels), lambda x: x.isNotNull()))
+    return F.array_sort(F.array_compact(F.array(*labels)))
 
 
 def valid_counts_many(df: DataFrame, rule_sets: dict[str, RuleSet], keys=(DATE,)) -> DataFrame:
