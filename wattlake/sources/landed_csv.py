@@ -124,8 +124,8 @@ def header_fields(landed: DataFrame) -> DataFrame:
     return header.select(
         "file_name",
         "run_date",
-        F.posexplode("raw_names").alias("position", "raw_name"),
-    ).select(
+        F.posexplode_outer("raw_names").alias("position", "raw_name"),
+    ).where(F.col("raw_name").isNotNull()).select(
         "file_name",
         "run_date",
         (F.col("position") + 1).cast("int").alias("position"),
