@@ -19,6 +19,9 @@ def build_session(
       join sides and skew-join splitting;
     * ``checkpoint_dir``: a folder every executor can reach, where jobs put their
       working tables and checkpoints (keep the cluster's own setting when given).
+
+    Writes that replace run dates set dynamic partition overwrite themselves, so
+    no global overwrite mode is needed.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -29,7 +32,6 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
