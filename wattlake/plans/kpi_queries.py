@@ -8,6 +8,7 @@ from wattlake.operators import kpi as K
 from wattlake.operators import breakdowns as B
 from wattlake.plans.common import CURRENT_SQL, PARTIALS_SQL, ROUNDED_SQL, USABLE_SQL, current, records
 from wattlake.sources.lake import snapshot_of
+from wattlake.sources.workspace import ensure_checkpoint_dir
 
 _WITH = f"WITH {CURRENT_SQL}, {USABLE_SQL}, {PARTIALS_SQL}, {ROUNDED_SQL}"
 
@@ -43,7 +44,10 @@ FROM parts WHERE categorie_activite IS NOT NULL
 def category_kpis(spark: SparkSession, tables_dir: str, ds: str = "2025-03-04") -> DataFrame:
     """The reported KPIs of one snapshot; fails when it has no usable category."""
     snapshot = snapshot_of(records(spark, tables_dir), ds)
-    out = K.category_kpis(snapshot).drop(K.DATE).persist()
+    # The result is small (one row per category); it is materialised once so the
+    # emptiness check does not compute it twice.
+    ensure_checkpoint_dir(spark)
+    out = K.category_kpis(snapshot).drop(K.DATE).checkpoint(eager=True)
     if out.isEmpty():
         raise K.NoUsableCategoryError(f"no usable category on {ds}")
     return out
@@ -115,7 +119,8 @@ WHERE rank <= 5
 def daily_summary(spark: SparkSession, tables_dir: str, ds: str = "2025-03-04") -> DataFrame:
     """The one-row summary of a snapshot; fails when it has no usable category."""
     snapshot = snapshot_of(records(spark, tables_dir), ds)
-    out = K.daily_summary(snapshot).persist()
+    ensure_checkpoint_dir(spark)
+    out = K.daily_summary(snapshot).checkpoint(eager=True)
     if out.isEmpty():
         raise K.NoUsableCategoryError(f"no usable category on {ds}")
     return out
