@@ -92,12 +92,19 @@ def load_kpis(spark: SparkSession, root: str, rounded: DataFrame) -> None:
     W.upsert_kpis(spark, root, W.to_storage(candidates, W.KPI_SCHEMA))
 
 
-def load_summary(spark: SparkSession, root: str, summary: DataFrame) -> None:
-    """Partially upsert daily summaries into the summary table at ``root``."""
+def load_summary(spark: SparkSession, root: str, summary: DataFrame, before_write=None) -> None:
+    """Partially upsert daily summaries into the summary table at ``root``.
+
+    ``before_write`` is called once the rows are staged and checked, just before
+    the table is rewritten.
+    """
     ensure_checkpoint_dir(spark)
     candidates = W.summary_candidates(summary)
     stored = W.to_storage(candidates, W.SUMMARY_SCHEMA).select(W.DATE, *W.SUMMARY_LOAD_COLUMNS)
-    W.upsert_summaries(spark, root, stored.checkpoint(eager=True))
+    staged = stored.checkpoint(eager=True)
+    if before_write is not None:
+        before_write()
+    W.upsert_summaries(spark, root, staged)
 
 
 def warehouse_load_kpis(
