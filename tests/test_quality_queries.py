@@ -50,3 +50,16 @@ def test_duplicate_groups_sum_to_failing_rows(spark, sf_dir):
         for r in q.dq_duplicates(spark, sf_dir).where("NOT unique_ok").groupBy("date_execution").count().collect()
     }
     assert copies == failing
+
+
+def test_quarantine_and_valid_tables_split_every_snapshot(spark, sf_dir, scratch):
+    from pyspark.sql import functions as F
+
+    out = f"{scratch}/quarantine_laws"
+    quarantined = q.quarantine_invalid_rows(spark, sf_dir, out_dir=out)
+    ratio = {r["date_execution"]: (r["total_rows"], r["valid_rows"]) for r in q.dq_valid_ratio(spark, sf_dir).collect()}
+    bad = {r[0]: r[1] for r in quarantined.groupBy("date_execution").count().collect()}
+    kept = {str(r[0]): r[1] for r in spark.read.parquet(f"{out}/split=valid").groupBy("date_execution").count().collect()}
+    assert {str(d): bad.get(d, 0) for d in ratio} == {str(d): t - v for d, (t, v) in ratio.items()}
+    assert kept == {str(d): v for d, (t, v) in ratio.items() if v}
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
