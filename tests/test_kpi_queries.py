@@ -19,6 +19,7 @@ CASES = [
     (q.monthly_evolution, q.MONTHLY_EVOLUTION_SQL),
     (q.kpi_by_climate_zone, q.KPI_BY_CLIMATE_ZONE_SQL),
     (q.kpi_by_department, q.KPI_BY_DEPARTMENT_SQL),
+    (q.category_year_over_year, q.CATEGORY_YEAR_OVER_YEAR_SQL),
 ]
 
 

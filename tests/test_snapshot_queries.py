@@ -13,6 +13,7 @@ CASES = [
     (q.changed_dates_since, q.CHANGED_DATES_SINCE_SQL),
     (q.snapshot_diff, q.SNAPSHOT_DIFF_SQL),
     (q.usable_rows, q.USABLE_ROWS_SQL),
+    (q.landing_delays, q.LANDING_DELAYS_SQL),
 ]
 
 

@@ -253,3 +253,24 @@ def kpi_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 KPI_BY_DEPARTMENT_SQL = _by_dimension_sql("code_departement")
+
+
+def category_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, category and consumption year: intensity and change from the year before."""
+    return B.year_over_year(current(spark, tables_dir))
+
+
+CATEGORY_YEAR_OVER_YEAR_SQL = f"""WITH {CURRENT_SQL}, {USABLE_SQL},
+p AS (
+  SELECT date_execution, categorie_activite, annee_consommation, count(*)::BIGINT AS usable_rows,
+         round_even(round_even(CASE WHEN sum(surface_declaree::DECIMAL(38,6))::DOUBLE > 0
+              THEN sum(consommation_declaree::DECIMAL(38,6))::DOUBLE / sum(surface_declaree::DECIMAL(38,6))::DOUBLE
+              ELSE 0 END * 10000, 0) / 10000 * 100, 0) / 100 AS avg_consumption_m2
+  FROM usable WHERE categorie_activite IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT a.date_execution, a.categorie_activite, a.annee_consommation, a.usable_rows, a.avg_consumption_m2,
+       b.avg_consumption_m2 AS previous_m2, a.avg_consumption_m2 - b.avg_consumption_m2 AS change_m2
+FROM p a LEFT JOIN p b
+  ON a.date_execution = b.date_execution AND a.categorie_activite = b.categorie_activite
+ AND b.annee_consommation = a.annee_consommation - 1
+"""

@@ -128,3 +128,22 @@ USABLE_ROWS_SQL = f"""
 WITH {CURRENT_SQL}, {USABLE_SQL}
 SELECT * FROM usable
 """
+
+
+def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and file: landing count, first and last landing, delay, superseded rows."""
+    return snap.landing_delays(records(spark, tables_dir))
+
+
+LANDING_DELAYS_SQL = """
+WITH l AS (
+  SELECT date_execution, source_file, landed_at, count(*) AS rows FROM consumption_records GROUP BY 1, 2, 3
+), m AS (
+  SELECT *, max(landed_at) OVER (PARTITION BY date_execution, source_file) AS latest FROM l
+)
+SELECT date_execution, source_file, count(*)::BIGINT AS landings, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at,
+       sum(CASE WHEN landed_at < latest THEN rows ELSE 0 END)::BIGINT AS superseded_rows,
+       (epoch_us(max(landed_at)) - epoch_us(date_execution::TIMESTAMPTZ)) / 3600000000.0 AS hours_after_run_date
+FROM m GROUP BY 1, 2
+"""
