@@ -22,6 +22,13 @@ def build_session(
 
     Writes that replace run dates set dynamic partition overwrite themselves, so
     no global overwrite mode is needed.
+
+    ``shuffle_partitions`` should follow the largest shuffle, not the cluster
+    size: the duplicate-tuple aggregate, the row-flag join and the snapshot diff
+    shuffle close to the snapshot's size. Adaptive execution merges partitions
+    that turn out small but never splits an aggregate's partitions, so aim at
+    about 200 MB per partition of the largest shuffle (for example 500,000
+    partitions for 100 TB of snapshots) and let it coalesce the rest.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +44,7 @@ def build_session(
         conf["spark.checkpoint.dir"] = checkpoint_dir
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
