@@ -62,6 +62,7 @@ def main(argv=None) -> int:
     p = argparse.ArgumentParser(prog="wattlake")
     p.add_argument("--master", default=None)
     p.add_argument("--checkpoint-dir", default=None)
+    p.add_argument("--shuffle-partitions", type=int, default=None)
     sub = p.add_subparsers(dest="cmd", required=True)
     d = sub.add_parser("daily-run")
     d.add_argument("--tables", required=True)
@@ -79,7 +80,9 @@ def main(argv=None) -> int:
     q.add_argument("--param", action="append", default=[], help="name=value, passed as a keyword")
     args = p.parse_args(argv)
 
-    spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
+    spark = build_session(
+        master=args.master, checkpoint_dir=args.checkpoint_dir, shuffle_partitions=args.shuffle_partitions
+    )
     from wattlake.plans import jobs, warehouse_queries
 
     if args.cmd == "daily-run":

@@ -132,7 +132,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Read a lake written by :func:`write_snapshots`; schemas of dates are merged."""
-    df = spark.read.option("mergeSchema", "true").parquet(lake_root)
+def read_lake(spark: SparkSession, lake_root: str, dates=None) -> DataFrame:
+    """Read a lake written by :func:`write_snapshots`; schemas of dates are merged.
+
+    With ``dates``, only those run-date folders are listed and read, so a run's
+    cost does not grow with the age of the lake.
+    """
+    reader = spark.read.option("mergeSchema", "true")
+    if dates is None:
+        df = reader.parquet(lake_root)
+    else:
+        root = lake_root.rstrip("/")
+        parts = [f"{root}/{DATE}={d}" for d in sorted(set(dates)) if path_exists(spark, f"{root}/{DATE}={d}")]
+        if not parts:
+            return reader.parquet(lake_root).where(F.lit(False)).withColumn(DATE, F.col(DATE).cast("date"))
+        df = reader.option("basePath", root).parquet(*parts)
     return df.withColumn(DATE, F.col(DATE).cast("date"))
