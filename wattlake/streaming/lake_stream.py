@@ -45,10 +45,14 @@ def store_batch(batch: DataFrame, batch_id: int, store_root: str) -> list[str]:
 
 
 def touched_snapshots(spark: SparkSession, store_root: str, dates: list[str]) -> DataFrame:
-    """Current snapshots of ``dates`` from every stored row of those dates."""
-    stored = spark.read.parquet(store_root).withColumn(DATE, F.col(DATE).cast("date"))
-    day_rows = stored.where(F.col(DATE).isin([F.lit(d).cast("date") for d in dates])).drop(BATCH)
-    return current_snapshot(day_rows)
+    """Current snapshots of ``dates`` from every stored row of those dates.
+
+    Only the folders of those dates are listed and read.
+    """
+    root = store_root.rstrip("/")
+    parts = [f"{root}/{DATE}={d}" for d in sorted(set(dates))]
+    stored = spark.read.option("basePath", root).parquet(*parts).withColumn(DATE, F.col(DATE).cast("date"))
+    return current_snapshot(stored.drop(BATCH))
 
 
 def replace_dates(result: DataFrame, root: str) -> None:
