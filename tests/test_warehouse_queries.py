@@ -13,6 +13,7 @@ CASES = [
     (q.warehouse_load_summary, q.WAREHOUSE_LOAD_SUMMARY_SQL),
     (q.quality_ratio_history, q.QUALITY_RATIO_HISTORY_SQL),
     (q.backfill_all_snapshots, q.BACKFILL_ALL_SNAPSHOTS_SQL),
+    (q.refresh_changed_dates, q.REFRESH_CHANGED_DATES_SQL),
 ]
 
 

@@ -194,11 +194,14 @@ def backfill_all_snapshots(
     in one more, each date on its own snapshot; the upsert then rewrites only the
     passing dates. Failing dates and dates without a snapshot keep their rows.
     """
+    return _backfill(spark, tables_dir, current(spark, tables_dir), rule_set_name, target_dir)
+
+
+def _backfill(spark, tables_dir, snapshots, rule_set_name, target_dir):
     from wattlake.plans.quality_queries import rule_set
 
     rules = rule_set(spark, tables_dir, rule_set_name)
     root = copy_history(spark, tables_dir, "kpi_history", target_dir)
-    snapshots = current(spark, tables_dir)
     counts = Q.valid_counts(snapshots, rules)
     _, passed = Q.gate_columns(F.col("valid_ratio"), rules.threshold)
     passing = counts.where(passed).select(W.DATE)
@@ -212,3 +215,34 @@ BACKFILL_ALL_SNAPSHOTS_SQL = _load_kpis_sql(
   SELECT date_execution FROM (SELECT date_execution, {_NOT_NULL} AND {_NON_NEG} AND {_UNIQUE} AS ok FROM cur)
   GROUP BY 1 HAVING count_if(ok) / count(*) >= 0.95)"""
 )
+
+
+def refresh_changed_dates(
+    spark: SparkSession,
+    tables_dir: str,
+    since: str = "2025-03-08 00:00:00",
+    rule_set_name: str = "default",
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Backfill only the run dates with a landing after ``since`` (a UTC time).
+
+    The changed dates come from the landing list (one row per landing); the
+    snapshots of other dates are neither read nor rewritten. Each changed date
+    is gated and, when it passes, upserted as the full backfill would.
+    """
+    from wattlake.operators.snapshots import changed_dates_since
+
+    records_df = records(spark, tables_dir)
+    changed = [str(r[0]) for r in changed_dates_since(records_df, since).select(W.DATE).collect()]
+    dates = [F.lit(d).cast("date") for d in changed]
+    snapshots = current(spark, tables_dir).where(F.col(W.DATE).isin(dates) if dates else F.lit(False))
+    return _backfill(spark, tables_dir, snapshots, rule_set_name, target_dir)
+
+
+REFRESH_CHANGED_DATES_SQL = _load_kpis_sql(
+    f"""date_execution IN (
+  SELECT date_execution FROM (SELECT date_execution, {_NOT_NULL} AND {_NON_NEG} AND {_UNIQUE} AS ok FROM cur)
+  GROUP BY 1 HAVING count_if(ok) / count(*) >= 0.95)
+  AND date_execution IN (SELECT date_execution FROM consumption_records
+                         WHERE landed_at > TIMESTAMPTZ '2025-03-08 00:00:00+00')"""
+)
