@@ -44,3 +44,14 @@ def test_snapshot_diff_laws(spark, sf_dir):
 def test_changed_dates_since_before_everything_lists_every_date(spark, sf_dir):
     every = q.changed_dates_since(spark, sf_dir, since="2000-01-01 00:00:00").count()
     assert every == q.rows_extracted(spark, sf_dir).count()
+
+
+def test_landing_delays_agree_with_superseded_landings(spark, sf_dir):
+    delays = {(r["date_execution"], r["source_file"]): r for r in q.landing_delays(spark, sf_dir).collect()}
+    replaced = {}
+    for r in q.superseded_landings(spark, sf_dir).collect():
+        key = (r["date_execution"], r["source_file"])
+        replaced[key] = replaced.get(key, 0) + r["rows"]
+        assert delays[key]["last_landed_at"] == r["replaced_by"]
+    assert {k: v["superseded_rows"] for k, v in delays.items() if v["superseded_rows"]} == replaced
+    assert all(v["landings"] >= 1 and v["hours_after_run_date"] >= 0 for v in delays.values())
