@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.storage import mapped
@@ -54,11 +54,11 @@ def language_samples(docs: DataFrame) -> tuple[tuple[str, str], ...]:
     return tuple((lang, "\n".join(texts)) for lang, texts in sorted(samples.items()))
 
 
-def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], *carried: str | Column) -> DataFrame:
+def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """The language of every whole text.
 
-    Returns, per row of ``docs``, the ``carried`` columns, ``lang_pred`` and ``score``,
-    the probability of that language among those sampled. A text that is NULL or has
+    Returns, per row of ``docs``, ``row`` (all its columns, as a struct), ``lang_pred`` and
+    ``score``, the probability of that language among those sampled. A text that is NULL or has
     no letter gets ``und`` and score 0, as does every text when there are no samples.
     Equal phrase counts go to the language that sorts first.
     """
@@ -67,7 +67,7 @@ def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], *ca
     def identify(batch: pa.RecordBatch) -> dict:
         texts = batch.column("text")
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        out = {name: batch.column(name) for name in batch.schema.names if name != "text"}
+        out = {"row": batch.column("row")}
         if not languages:
             return out | {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         codes, automata = _parsers(samples)
@@ -79,9 +79,8 @@ def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], *ca
             "score": np.where(letters, 1 / odds, 0.0),
         }
 
-    rows = docs.select(*carried, F.col("text").cast("string").alias("text"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return mapped(rows, identify, f"{kinds}, lang_pred string, score double")
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    return mapped(rows, identify, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
 
 
 @lru_cache(maxsize=2)

@@ -10,10 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.llm.boilerplate_lines import without_boilerplate
+from wattlake.llm.decontamination import benchmark_passages
 from wattlake.llm.exact_duplicates import exact_duplicates
 from wattlake.llm.language import identify_language, language_samples
 from wattlake.llm.near_duplicates import near_duplicates
 from wattlake.llm.packing import document_pieces, packed
+from wattlake.llm.quality import learn_quality, score_quality
 from wattlake.llm.storage import mapped
 from wattlake.llm.token_files import read_token_files, write_token_files
 from wattlake.sources.tables import read_table
@@ -34,7 +37,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled ones that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")
     samples = language_samples(docs.where(~held_out()))
-    return identify_language(docs, samples, "doc_id", held_out().alias("held_out"))
+    found = identify_language(docs.select("doc_id", "text"), samples)
+    return found.select("row.doc_id", "lang_pred", "score").select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score"
+    )
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +80,24 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_files(
         spark, path, lambda ids, lengths: {"ids_crc32": _ids_crc32(ids, lengths)}, "ids_crc32 long"
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    weights, bias = learn_quality(docs.where(~held_out()), read_table(spark, tables_dir, "labels"))
+    return score_quality(docs, weights, bias).select("row.doc_id", "score").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, in whatever order its parts stand there."""
+    return benchmark_passages(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that stand on many sources."""
+    return without_boilerplate(read_table(spark, tables_dir, "documents"))
