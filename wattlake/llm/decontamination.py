@@ -54,7 +54,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, coverage: float =
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_passages(docs, items, sorted((r.text, r.item_id) for r in rows), coverage))
+        found.append(_passages(docs, items, sorted(((r.text, r.item_id) for r in rows), key=str), coverage))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -92,26 +92,26 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
 
     buckets = max(1, sum(r["count"] for r in sizes) // RANKED_TOGETHER)
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    counts = dealt.groupBy("length", "bucket").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("bucket")) - F.col("n")
-    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")) - 1
+    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
+    counts = dealt.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("length").orderBy("_bucket")) - F.col("_n")
+    within = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece")) - 1
     ranked = (
-        dealt.withColumn("rank", within)
-        .join(counts.select("length", "bucket", before.alias("before")), ["length", "bucket"])
-        .withColumn("rank", F.col("rank") + F.col("before"))
-        .drop("bucket", "before")
+        dealt.withColumn("_rank", within)
+        .join(counts.select("length", "_bucket", before.alias("_before")), ["length", "_bucket"])
+        .withColumn("_rank", F.col("_rank") + F.col("_before"))
+        .drop("_bucket", "_before")
     )
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return mapped(ranked, partial(_placed, plan), f"{kinds}, sequence_id long, offset long")
 
 
 def _placed(plan: np.ndarray, batch: pa.RecordBatch) -> dict:
-    length, rank = (batch.column(c).to_numpy().astype(np.int64) for c in ("length", "rank"))
+    length, rank = (batch.column(c).to_numpy().astype(np.int64) for c in ("length", "_rank"))
     keys = plan[:, 0] << 40 | plan[:, 1]
     run = plan[np.searchsorted(keys, length << 40 | rank, "right") - 1]
     nth = rank - run[:, 1]
-    out = {n: batch.column(n) for n in batch.schema.names if n != "rank"}
+    out = {n: batch.column(n) for n in batch.schema.names if n != "_rank"}
     return out | {
         "sequence_id": run[:, 4] + nth // run[:, 3],
         "offset": run[:, 5] + nth % run[:, 3] * length,
