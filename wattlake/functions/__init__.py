@@ -1,36 +1 @@
-"""Column expressions shared by the operators: rounding, missing values, text checks."""
-
-from wattlake.functions.rounding import round_half_even, round_intensity
-from wattlake.functions.validity import (
-    is_missing,
-    is_present,
-    non_negative,
-    valid_date,
-    any_valid_date,
-    is_integer_text,
-    is_decimal_text,
-    is_boolean_text,
-)
-from wattlake.functions.text import (
-    NULL_TOKENS,
-    normalize_header_name,
-    unquote_field,
-    null_tokens_to_null,
-)
-
-__all__ = [
-    "round_half_even",
-    "round_intensity",
-    "is_missing",
-    "is_present",
-    "non_negative",
-    "valid_date",
-    "any_valid_date",
-    "is_integer_text",
-    "is_decimal_text",
-    "is_boolean_text",
-    "NULL_TOKENS",
-    "normalize_header_name",
-    "unquote_field",
-    "null_tokens_to_null",
-]
+"""Column expressions shared by the operators."""

@@ -31,10 +31,13 @@ NULL_TOKENS = (
 
 
 def unquote_field(field: Column) -> Column:
-    """Strip the enclosing double quotes of a field and undouble inner quotes."""
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
-    quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """Strip the quotes of the section that opens a field and undouble those inside it.
+
+    Text after the closing quote is kept; a field that opens without a quote is unchanged.
+    """
+    inner = F.regexp_extract(field, r'^"((?:[^"]++|"")*+)"?+', 1)
+    after = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
+    return F.when(field.startswith('"'), F.concat(F.regexp_replace(inner, '""', '"'), after)).otherwise(field)
 
 
 def null_tokens_to_null(value: Column) -> Column:

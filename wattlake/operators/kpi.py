@@ -28,11 +28,17 @@ KEYS = (DATE,)
 # Measures are summed exactly as decimals, so that a sum, and every rounding of
 # it, does not depend on how rows are split into partitions or on their order.
 EXACT_SUM_TYPE = "decimal(38,6)"
+# Larger measures could overflow the decimal sum; they are summed as doubles.
+EXACT_SUM_BOUND = 1e18
 
 
 def exact_sum(col: Column) -> Column:
-    """Order-independent sum of a double column (exact at six decimals)."""
-    return F.sum(col.cast(EXACT_SUM_TYPE))
+    """Sum of a double column: exact over the values that six decimals can hold, plus
+    the double sum of the others (very large, infinite, tiny or finer ones)."""
+    exact = F.when(F.abs(col) < EXACT_SUM_BOUND, col.try_cast(EXACT_SUM_TYPE))
+    held = F.coalesce(exact.cast("double") == col, F.lit(False))
+    whole, rest = F.sum(F.when(held, exact)).cast("double"), F.sum(F.when(~held, col))
+    return F.coalesce(whole + rest, whole, rest)
 
 
 class NoUsableCategoryError(RuntimeError):
@@ -125,7 +131,7 @@ def category_kpis(df: DataFrame, keys=KEYS) -> DataFrame:
 def row_totals(partials: DataFrame, keys=KEYS) -> DataFrame:
     """Mean consumption and count over all usable rows, NULL category included."""
     return partials.groupBy(*keys).agg(
-        round_half_even(F.sum("total_consumption").cast("double") / F.sum("usable_rows"), 2).alias(
+        round_half_even(exact_sum(F.col("total_consumption")) / F.sum("usable_rows"), 2).alias(
             "avg_consumption_kwh"
         ),
         F.sum("usable_rows").cast("bigint").alias("rows_processed"),

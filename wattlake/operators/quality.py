@@ -214,13 +214,16 @@ def duplicate_counts(df: DataFrame, columns, keys=(DATE,)) -> DataFrame:
 
 
 def with_unique_flag(df: DataFrame, columns, keys=(DATE,), name: str = "unique_ok") -> DataFrame:
-    """Add ``name``: false when another row shares all ``columns`` within ``keys``."""
+    """Add ``name``: false when another row shares all ``columns`` within ``keys``.
+
+    Rows are joined only with the tuples that occur more than once.
+    """
     cols = [*keys, *columns]
-    counts = duplicate_counts(df, columns, keys)
-    renamed = counts.select(*[F.col(c).alias(f"_dk{i}") for i, c in enumerate(cols)], "copies")
+    repeated = duplicate_counts(df, columns, keys).where("copies > 1")
+    renamed = repeated.select(*[F.col(c).alias(f"_dk{i}") for i, c in enumerate(cols)], "copies")
     cond = [df[c].eqNullSafe(renamed[f"_dk{i}"]) for i, c in enumerate(cols)]
-    joined = df.join(renamed, cond, "inner")
-    return joined.select(*[df[c] for c in df.columns], (F.col("copies") == 1).alias(name))
+    joined = df.join(renamed, cond, "left")
+    return joined.select(*[df[c] for c in df.columns], F.col("copies").isNull().alias(name))
 
 
 def with_rule_flags(df: DataFrame, rules: RuleSet = DEFAULT_RULES, keys=(DATE,)) -> DataFrame:

@@ -91,7 +91,9 @@ def sigma_clipped_means(df: DataFrame, keys=KEYS, sigmas: float = 3.0) -> DataFr
     k = 0
     while True:
         k += 1
-        flagged = active.join(stats, grp).withColumn("_drop", F.abs(F.col("x") - F.col("m")) > F.lit(sigmas) * F.col("s"))
+        far = F.abs(F.col("x") - F.col("m")) > F.lit(sigmas) * F.col("s")
+        # Equal values have no outlier, though their mean may be off by a rounding error.
+        flagged = active.join(stats, grp).withColumn("_drop", (F.col("s") > 0) & far)
         nxt = flagged.groupBy(*grp).agg(
             F.count_if("_drop").alias("dropped"),
             F.first("m").alias("m_cur"),

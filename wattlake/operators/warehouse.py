@@ -159,7 +159,7 @@ def write_table(df: DataFrame, root: str) -> None:
 
 def read_table_at(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read a history table back with its storage schema, columns in order."""
-    df = spark.read.parquet(root)
+    df = spark.read.schema(schema).parquet(root)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

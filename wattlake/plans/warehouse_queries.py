@@ -15,8 +15,8 @@ from wattlake.operators import quality as Q
 from wattlake.operators import warehouse as W
 from wattlake.plans.common import CURRENT_SQL, PARTIALS_SQL, ROUNDED_SQL, USABLE_SQL, current, records
 from wattlake.plans.quality_queries import _NON_NEG, _NOT_NULL, _UNIQUE
-from wattlake.sources.lake import snapshot_of
-from wattlake.sources.tables import read_table
+from wattlake.sources.lake import path_exists, snapshot_of
+from wattlake.sources.tables import read_table, table_path
 from wattlake.sources.workspace import ensure_checkpoint_dir, work_dir
 
 _WITH = f"WITH {CURRENT_SQL}, {USABLE_SQL}, {PARTIALS_SQL}, {ROUNDED_SQL}"
@@ -30,11 +30,13 @@ projected AS (
 
 
 def copy_history(spark: SparkSession, tables_dir: str, name: str, target_dir: str | None = None) -> str:
-    """Copy a stored history table into a fresh date-partitioned folder."""
+    """Copy a stored history table into a fresh date-partitioned folder; where none is
+    stored, the new table is empty."""
     ensure_checkpoint_dir(spark)
     schema = W.KPI_SCHEMA if name == "kpi_history" else W.SUMMARY_SCHEMA
     root = target_dir or work_dir(spark, name)
-    src = read_table(spark, tables_dir, name)
+    stored = path_exists(spark, table_path(tables_dir, name))
+    src = read_table(spark, tables_dir, name) if stored else spark.createDataFrame([], schema)
     W.write_table(src.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), root)
     return root
 

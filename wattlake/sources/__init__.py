@@ -1,35 +1 @@
-"""Reading the input tables, the Parquet lake and landed CSV text."""
-
-from wattlake.sources.tables import read_table
-from wattlake.sources.lake import (
-    SNAPSHOT_KEYS,
-    current_snapshot,
-    landings,
-    snapshot_of,
-    write_snapshots,
-    read_lake,
-)
-from wattlake.sources.landed_csv import (
-    CSV_COLUMNS,
-    landed_records,
-    header_fields,
-    parse_landed_files,
-    field_values,
-)
-from wattlake.sources.workspace import work_dir
-
-__all__ = [
-    "read_table",
-    "SNAPSHOT_KEYS",
-    "current_snapshot",
-    "landings",
-    "snapshot_of",
-    "write_snapshots",
-    "read_lake",
-    "CSV_COLUMNS",
-    "landed_records",
-    "header_fields",
-    "parse_landed_files",
-    "field_values",
-    "work_dir",
-]
+"""Where data comes from and goes to: tables, the lake, landed CSV files, work folders."""

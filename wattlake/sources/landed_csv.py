@@ -4,10 +4,10 @@ Each landed file is one row (``file_name``, ``run_date``, ``landed_at``,
 ``content``). Parsing is done with JVM-side expressions only:
 
 1. The content loses a leading byte-order mark and CRLF becomes LF.
-2. ``regexp_extract_all`` cuts it into records. A record is a run of unquoted
-   characters other than a line break, or of double-quoted sections that may hold
-   commas, line breaks and doubled quotes. Empty lines match nothing, so blank
-   lines are skipped.
+2. ``regexp_extract_all`` cuts it into records. A field may open with a
+   double-quoted section that holds commas, line breaks and doubled quotes; a quote
+   elsewhere is plain text. Empty lines match nothing, so blank lines are skipped,
+   and an empty file has no columns and no rows.
 3. ``posexplode`` turns records into rows. The first record is the header; its
    normalised names travel with every data row, so files with reordered, renamed
    or extra columns are read by name without any join. Records are then
@@ -28,10 +28,14 @@ from pyspark.sql import functions as F
 from wattlake.functions.text import normalize_header_name, null_tokens_to_null, unquote_field
 from wattlake.functions.validity import is_decimal_text, is_integer_text
 
-# One CSV record: unquoted text without a line break, or quoted sections.
-RECORD_PATTERN = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
+# A quoted section may only open a field; a quote further on is plain text. What
+# follows the closing quote belongs to the field, and a section left open runs to the end.
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
+# One CSV record that is not a blank line: fields with commas between them.
+_FIELD = rf'(?:{_QUOTED})?+[^,\n]*+'
+RECORD_PATTERN = rf'(?<![^\n])(?=[^\n]){_FIELD}(?:,{_FIELD})*+'
 # One field of a record that has been prefixed with a comma.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = rf',((?:{_QUOTED})?+[^,]*+)'
 
 # Typed columns of a parsed declaration file, in output order.
 CSV_COLUMNS = (
@@ -77,7 +81,7 @@ def landed_records(landed: DataFrame) -> DataFrame:
         "file_name",
         "run_date",
         "landed_at",
-        F.transform(split_fields(F.element_at("_records", 1)), unquote_field).alias("raw_names"),
+        F.transform(split_fields(F.try_element_at("_records", F.lit(1))), unquote_field).alias("raw_names"),
         "_records",
     )
     # Header names are normalised once per file, before the explode; in the
@@ -115,11 +119,11 @@ def landed_records(landed: DataFrame) -> DataFrame:
 
 def header_fields(landed: DataFrame) -> DataFrame:
     """One row per landed file and header field: position, raw and normalised name."""
-    records = F.regexp_extract_all(_clean_text(F.col("content")), F.lit(RECORD_PATTERN), 0)
+    first = F.regexp_extract(_clean_text(F.col("content")), RECORD_PATTERN, 0)
     header = landed.select(
         "file_name",
         "run_date",
-        F.transform(split_fields(F.element_at(records, 1)), unquote_field).alias("raw_names"),
+        F.when(first != "", F.transform(split_fields(first), unquote_field)).alias("raw_names"),
     )
     return header.select(
         "file_name",
@@ -175,11 +179,6 @@ def select_columns(records: DataFrame, keep, columns=CSV_COLUMNS, typed: bool =
     return nulled.select(*keep, *[typed_value(F.col(n), t).alias(n) for n, t in columns])
 
 
-def field_values(records: DataFrame, columns=CSV_COLUMNS) -> list[Column]:
-    """Typed column expressions over :func:`landed_records` rows."""
-    return [typed_value(field_text(name), dtype).alias(name) for name, dtype in columns]
-
-
 def parse_landed_files(landed: DataFrame, columns=CSV_COLUMNS) -> DataFrame:
     """Typed rows of every landed file: file identity plus ``columns``.
 
