@@ -32,7 +32,9 @@ def test_phrases_are_the_longest_that_the_sample_holds():
 
 def test_held_out_languages_are_found(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents")
-    found = identify_language(docs, language_samples(docs.where(~held_out()))).select("row.*", "lang_pred", "score")
+    found = identify_language(docs, language_samples(docs.where(~held_out()))).select(
+        "doc_id", "lang", "language.*"
+    )
     rows = found.where(held_out()).collect()
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.98 * len(rows)
     assert all(0 <= r.score <= 1 for r in rows)
@@ -41,18 +43,19 @@ def test_held_out_languages_are_found(spark, sf_dir):
 def test_language_of_odd_rows(odd_docs, no_docs):
     samples = language_samples(odd_docs)
     assert [lang for lang, _ in samples] == ["en", "fr"]
-    found = identify_language(odd_docs, samples).select("row.doc_id", "row.kept", "lang_pred", "score").collect()
+    found = identify_language(odd_docs, samples).select("doc_id", "kept", "language.*").collect()
     by_id = {r.doc_id: (r.lang_pred, r.score) for r in found}
     assert len(found) == 12 and by_id[9][0] == "fr" and by_id[7][0] == "en"
     assert all(by_id[i] == ("und", 0.0) for i in (1, 2, 3, 8))
     assert language_samples(no_docs) == () and identify_language(no_docs, samples).count() == 0
-    assert {r.lang_pred for r in identify_language(odd_docs, ()).collect()} == {"und"}
+    assert {r.language.lang_pred for r in identify_language(odd_docs, ()).collect()} == {"und"}
 
 
 def test_held_out_quality_is_told_apart(spark, sf_dir):
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     weights, bias = learn_quality(docs.where(~held_out()), labels)
-    rows = score_quality(docs, weights, bias).select("row.*", "score").where(held_out()).join(labels, "doc_id").collect()
+    rows = score_quality(docs, weights, bias).select("doc_id", "quality.score").where(held_out())
+    rows = rows.join(labels, "doc_id").collect()
     good, bad = ([r.score for r in rows if r.quality == q] for q in (1, 0))
     right = sum((g > b) + (g == b) / 2 for g in good for b in bad)
     assert right >= 0.9 * len(good) * len(bad)
@@ -62,7 +65,7 @@ def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     kind = "doc_id long, quality int, text string"
     labels = spark.createDataFrame([(4, 1, "x"), (7, 0, "x"), (5, None, "x"), (None, 1, "x"), (1, 0, "x")], kind)
     weights, bias = learn_quality(odd_docs, labels)
-    scores = {r.doc_id: r.score for r in score_quality(odd_docs, weights, bias).select("row.doc_id", "score").collect()}
+    scores = {r.doc_id: r.quality.score for r in score_quality(odd_docs, weights, bias).collect()}
     assert scores[4] > scores[7] and scores[1] == scores[2] == scores[3]
     weights, bias = learn_quality(no_docs, labels)
     assert not weights.any() and bias == 0 and score_quality(no_docs, weights, bias).count() == 0

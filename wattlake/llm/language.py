@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.storage import mapped
+from wattlake.llm.storage import computed
 from wattlake.llm.words import slices
 
 #: Labelled documents sampled per language, and characters taken from each.
@@ -57,33 +57,30 @@ def language_samples(docs: DataFrame) -> tuple[tuple[str, str], ...]:
 def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """The language of every whole text.
 
-    Returns, per row of ``docs``, ``row`` (all its columns, as a struct), ``lang_pred`` and
-    ``score``, the probability of that language among those sampled. A text that is NULL or has
+    Returns ``docs`` with a struct ``language``: ``lang_pred`` and ``score``, the probability
+    of that language among those sampled. A column of that name is replaced. A text that is NULL or has
     no letter gets ``und`` and score 0, as does every text when there are no samples.
     Equal phrase counts go to the language that sorts first.
     """
     languages = [lang for lang, _ in samples]
 
-    def identify(batch: pa.RecordBatch) -> dict:
-        texts = batch.column("text")
+    def identify(texts: pa.Array) -> dict:
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        out = {"row": batch.column("row")}
         if not languages:
-            return out | {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         codes, automata = _parsers(samples)
         bits = np.concatenate([_bits(d, o, codes, automata) for _, d, o in slices(pc.utf8_lower(texts))])
         best = bits.argmin(axis=1)
         odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-        return out | {
+        return {
             "lang_pred": np.where(letters, np.array(languages, dtype=object)[best], UNDETERMINED),
             "score": np.where(letters, 1 / odds, 0.0),
         }
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
-    return mapped(rows, identify, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
+    return computed(docs, "language", [F.col("text").cast("string")], identify, "lang_pred string, score double")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[tuple[np.ndarray, float]]]:
     """Byte codes, and each language's transition table with the bits of a position.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.llm.storage import kept, map_batches, mapped
+from wattlake.llm.storage import computed, kept, map_batches
 from wattlake.llm.tokens import word_encoder
 
 CAPACITY = 4096
@@ -102,17 +102,17 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .withColumn("_rank", F.col("_rank") + F.col("_before"))
         .drop("_bucket", "_before")
     )
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return mapped(ranked, partial(_placed, plan), f"{kinds}, sequence_id long, offset long")
+    inputs = [F.col("length").cast("long"), F.col("_rank").cast("long")]
+    placed = computed(ranked, "_place", inputs, partial(_places, plan), "sequence_id long, offset long")
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def _placed(plan: np.ndarray, batch: pa.RecordBatch) -> dict:
-    length, rank = (batch.column(c).to_numpy().astype(np.int64) for c in ("length", "_rank"))
+def _places(plan: np.ndarray, length: pa.Array, rank: pa.Array) -> dict:
+    length, rank = length.to_numpy(), rank.to_numpy()
     keys = plan[:, 0] << 40 | plan[:, 1]
     run = plan[np.searchsorted(keys, length << 40 | rank, "right") - 1]
     nth = rank - run[:, 1]
-    out = {n: batch.column(n) for n in batch.schema.names if n != "_rank"}
-    return out | {
+    return {
         "sequence_id": run[:, 4] + nth // run[:, 3],
         "offset": run[:, 5] + nth % run[:, 3] * length,
     }

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.storage import map_batches, mapped
+from wattlake.llm.storage import computed, map_batches
 from wattlake.llm.words import SPACE, mix, slices, span_hashes
 
 BUCKETS = 1 << 18
@@ -106,17 +106,16 @@ def _follow_the_leader(examples: list[tuple[np.ndarray, np.ndarray, float]]) ->
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
-    """(row, score) per row of ``docs``: the row without its text, and the probability of
-    label 1 for its whole text. NULL and blank texts get the score of the bias alone."""
+    """``docs`` with a struct ``quality`` whose ``score`` is the probability of label 1 for
+    the whole text. NULL and blank texts get the score of the bias alone. A column of that
+    name is replaced."""
     weights = weights.astype(np.float32)
 
-    def score(batch: pa.RecordBatch) -> dict:
+    def score(texts: pa.Array) -> dict:
         scores = []
-        for slots, offsets in features(batch.column("text")):
+        for slots, offsets in features(texts):
             total = np.concatenate([[0], np.cumsum(weights[slots], dtype=np.float64)])[offsets]
             scores.append(np.diff(total) / np.maximum(1, np.diff(offsets)) + bias)
-        return {"row": batch.column("row"), "score": 1 / (1 + np.exp(-np.clip(np.concatenate(scores), -30, 30)))}
+        return {"score": 1 / (1 + np.exp(-np.clip(np.concatenate([[], *scores]), -30, 30)))}
 
-    row = F.struct(*[c for c in docs.columns if c != "text"])
-    rows = docs.select(row.alias("row"), F.col("text").cast("string").alias("text"))
-    return mapped(rows, score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return computed(docs, "quality", [F.col("text").cast("string")], score, "score double")

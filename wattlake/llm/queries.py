@@ -38,9 +38,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     samples = language_samples(docs.where(~held_out()))
     found = identify_language(docs.select("doc_id", "text"), samples)
-    return found.select("row.doc_id", "lang_pred", "score").select(
-        "doc_id", held_out().alias("held_out"), "lang_pred", "score"
-    )
+    return found.select("doc_id", held_out().alias("held_out"), "language.lang_pred", "language.score")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +84,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labels that aren't held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     weights, bias = learn_quality(docs.where(~held_out()), read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, weights, bias).select("row.doc_id", "score").select(
+    scored = score_quality(docs, weights, bias).select("doc_id", "quality.score")
+    return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 

@@ -6,7 +6,8 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import wattlake
@@ -54,15 +55,41 @@ def _group_start(batch: pa.RecordBatch, keys: list[str], last: list) -> int:
     return low
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package's folder on the Python workers' path, so a
-    driver started from a source folder needs no installation beside it."""
+def _with_package(spark: SparkSession) -> None:
+    """Put this package's folder on the Python workers' path, so that a driver started
+    from a source folder needs no installation beside it."""
     folder = os.path.dirname(os.path.dirname(os.path.abspath(wattlake.__file__)))
-    environment = df.sparkSession.sparkContext.environment
+    environment = spark.sparkContext.environment
     path = environment.get("PYTHONPATH", "").split(os.pathsep)
     if folder not in path:
         environment["PYTHONPATH"] = os.pathsep.join([folder, *filter(None, path)])
-    return df.mapInArrow(function, schema)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow``; a task gives the memory of its batches back when it ends."""
+    _with_package(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
+
+
+def computed(df: DataFrame, name: str, inputs: list[Column], function: Callable[..., dict], schema: str) -> DataFrame:
+    """``df`` with a struct column ``name`` that ``function`` makes of whole Arrow columns.
+
+    Only ``inputs`` go to the Python workers; the other columns stay where they are.
+    """
+    _with_package(df.sparkSession)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        made = function(*columns)
+        return pa.StructArray.from_arrays([pa.array(c) for c in made.values()], names=list(made))
+
+    # The annotations of a nested function are text here; Spark reads them as types.
+    run.__annotations__ = dict.fromkeys(["columns", "return"], pa.Array)
+    return df.withColumn(name, F.arrow_udf(run, schema)(*inputs))
 
 
 def mapped(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

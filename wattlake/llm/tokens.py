@@ -22,7 +22,7 @@ from wattlake.llm.words import SPACE, slices, span_hashes
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: Distinct pieces that one worker remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 #: Stands between pieces that are encoded together; a word of its own.
 _BREAK = "\x00"
 
@@ -132,7 +132,7 @@ class WordEncoder:
             yield self.pool[places], upto[np.searchsorted(starts, offsets)], starts, count
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per Python worker and file, so that its words last over tasks."""
     return WordEncoder(path)
