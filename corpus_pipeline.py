@@ -7,6 +7,7 @@ against; the last one packs what is left.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake.llm.decontamination import benchmark_passages
 from wattlake.llm.exact_duplicates import exact_duplicates
@@ -26,8 +27,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language of the labelled ones; texts without letters, or with no
     language likelier than all others together, go."""
-    found = identify_language(docs, language_samples(docs))
-    return found.where(f"lang_pred <> '{UNDETERMINED}' AND score >= 0.5").select("row.*")
+    found = identify_language(docs.withColumn("row", F.struct("*")), language_samples(docs))
+    likely = (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= 0.5)
+    return found.where(likely).select("row.*")
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
