@@ -35,3 +35,17 @@ def test_empty_rerun_empties_its_date(spark, scratch):
     out = write_snapshots(empty, root, ["2025-01-02"])
     assert out["rows_by_date"] == {"2025-01-02": 0}
     assert _lake(spark, root) == [("2025-01-01", "a", 1)]
+
+
+def test_dates_have_few_files_and_keep_all_columns(spark, scratch):
+    root = os.path.join(scratch, "lake_files")
+    rows = spark.range(0, 10_000, 1, 64).selectExpr("date_add(DATE'2025-01-01', int(id % 3)) AS date_execution", "id")
+    write_snapshots(rows, root)
+    files = spark.read.parquet(root).inputFiles()
+    assert len(files) <= 6
+    write_snapshots(rows.where("date_execution = '2025-01-02'").withColumn("extra", F.lit("x")), root)
+    lake = read_lake(spark, root)
+    assert set(lake.columns) == {"date_execution", "id", "extra"}
+    assert lake.count() == 10_000 and lake.where("extra = 'x'").count() == 3333
+    assert read_lake(spark, root, ["2025-01-02", "2031-01-01"]).count() == 3333
+    assert read_lake(spark, root, ["2031-01-01"]).isEmpty()

@@ -1,8 +1,10 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python runs per row."""
 
+from wattlake.operators.kpi import daily_summary
 from wattlake.plans import kpi_queries as kq
 from wattlake.plans import quality_queries as qq
 from wattlake.plans import snapshot_queries as sq
+from wattlake.plans.common import current
 
 
 def _plan(df) -> str:
@@ -41,3 +43,9 @@ def test_no_python_udf_in_kpi_or_quality_paths(spark, sf_dir):
 def test_gate_of_all_rule_sets_expands_rows_once(spark, sf_dir):
     plan = _plan(qq.gate_by_rule_set(spark, sf_dir))
     assert "Expand" in plan
+
+
+def test_summary_reads_the_records_once_beside_the_landing_list(spark, sf_dir):
+    plan = _plan(daily_summary(current(spark, sf_dir)))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert len(scans) == 2

@@ -22,11 +22,13 @@ from wattlake.session import build_session
 
 def _query_functions():
     from wattlake.plans import (
+        comparison_queries,
         history_queries,
         jobs,
         kpi_queries,
         landing_queries,
         quality_queries,
+        site_jobs,
         snapshot_queries,
         stats_queries,
         warehouse_queries,
@@ -41,6 +43,8 @@ def _query_functions():
         warehouse_queries,
         landing_queries,
         stats_queries,
+        comparison_queries,
+        site_jobs,
         jobs,
     ):
         for name in dir(mod):
@@ -72,6 +76,10 @@ def main(argv=None) -> int:
     r = sub.add_parser("run-requests")
     r.add_argument("--tables", required=True)
     r.add_argument("--warehouse", default=None)
+    f = sub.add_parser("first-run", help="start a warehouse from dated folders of CSV files")
+    f.add_argument("--tables", required=True, help="folder with the rule_sets table")
+    f.add_argument("--folders", required=True, help="holds run_date=YYYY-MM-DD folders of CSV files")
+    f.add_argument("--warehouse", required=True)
     b = sub.add_parser("backfill")
     b.add_argument("--tables", required=True)
     q = sub.add_parser("query")
@@ -83,7 +91,7 @@ def main(argv=None) -> int:
     spark = build_session(
         master=args.master, checkpoint_dir=args.checkpoint_dir, shuffle_partitions=args.shuffle_partitions
     )
-    from wattlake.plans import jobs, warehouse_queries
+    from wattlake.plans import jobs, site_jobs, warehouse_queries
 
     if args.cmd == "daily-run":
         where = jobs.prepare_warehouse(spark, args.tables, args.warehouse)
@@ -95,6 +103,9 @@ def main(argv=None) -> int:
     elif args.cmd == "run-requests":
         where = jobs.prepare_warehouse(spark, args.tables, args.warehouse)
         _print(jobs.process_run_requests(spark, args.tables, where=where))
+    elif args.cmd == "first-run":
+        where = jobs.prepare_warehouse(spark, None, args.warehouse)
+        _print(site_jobs.run_folders(spark, args.tables, args.folders, where))
     elif args.cmd == "backfill":
         _print(warehouse_queries.backfill_all_snapshots(spark, args.tables))
     else:

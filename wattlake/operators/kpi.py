@@ -171,19 +171,25 @@ def kpis_from_partials(partials: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def summary_from_partials(partials: DataFrame, keys=KEYS) -> DataFrame:
-    """Daily summaries from :func:`category_partials`; see :func:`daily_summary`."""
-    rounded = kpis_from_partials(partials, keys)
-    cats = category_totals(rounded, keys).join(top_by_intensity(rounded, keys), list(keys))
-    rows = row_totals(partials, keys)
-    return cats.join(rows, list(keys), "inner").select(
-        *keys,
-        "total_declarations",
-        "total_consumption_kwh",
-        "avg_consumption_kwh",
-        "top_energy_category",
-        "nb_categories",
-        "rows_processed",
+    """Daily summaries from :func:`category_partials`; see :func:`daily_summary`.
+
+    One aggregate makes every field: the category figures from the rounded KPIs of the
+    named categories, the row figures from all partials. Snapshots with no named
+    category have no summary.
+    """
+    named = F.col(CATEGORY).isNotNull()
+    _, intensity = round_intensity(F.col("total_consumption"), F.col("total_surface_m2"))
+    order = F.struct((-intensity).alias("i"), F.col(CATEGORY))
+    consumption = round_half_even(F.col("total_consumption"), 2)
+    summary = partials.groupBy(*keys).agg(
+        F.sum(F.when(named, F.col("nb_declarations"))).cast("bigint").alias("total_declarations"),
+        round_half_even(F.sum(F.when(named, consumption)), 2).alias("total_consumption_kwh"),
+        round_half_even(exact_sum(F.col("total_consumption")) / F.sum("usable_rows"), 2).alias("avg_consumption_kwh"),
+        F.min_by(F.col(CATEGORY), F.when(named, order)).alias("top_energy_category"),
+        F.count(CATEGORY).cast("bigint").alias("nb_categories"),
+        F.sum("usable_rows").cast("bigint").alias("rows_processed"),
     )
+    return summary.where(F.col("nb_categories") > 0)
 
 
 def daily_summary(df: DataFrame, keys=KEYS) -> DataFrame:

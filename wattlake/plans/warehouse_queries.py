@@ -29,13 +29,13 @@ projected AS (
 )"""
 
 
-def copy_history(spark: SparkSession, tables_dir: str, name: str, target_dir: str | None = None) -> str:
+def copy_history(spark: SparkSession, tables_dir: str | None, name: str, target_dir: str | None = None) -> str:
     """Copy a stored history table into a fresh date-partitioned folder; where none is
     stored, the new table is empty."""
     ensure_checkpoint_dir(spark)
     schema = W.KPI_SCHEMA if name == "kpi_history" else W.SUMMARY_SCHEMA
     root = target_dir or work_dir(spark, name)
-    stored = path_exists(spark, table_path(tables_dir, name))
+    stored = tables_dir is not None and path_exists(spark, table_path(tables_dir, name))
     src = read_table(spark, tables_dir, name) if stored else spark.createDataFrame([], schema)
     W.write_table(src.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), root)
     return root
@@ -199,19 +199,55 @@ def backfill_all_snapshots(
     return _backfill(spark, tables_dir, current(spark, tables_dir), rule_set_name, target_dir)
 
 
-def _backfill(spark, tables_dir, snapshots, rule_set_name, target_dir):
+def _passing_kpis(spark, tables_dir, snapshots, rule_set_name) -> tuple[DataFrame, DataFrame]:
+    """The run dates whose snapshot passes its gate, and their rounded category KPIs."""
     from wattlake.plans.quality_queries import rule_set
 
     rules = rule_set(spark, tables_dir, rule_set_name)
-    root = copy_history(spark, tables_dir, "kpi_history", target_dir)
     counts = Q.valid_counts(snapshots, rules)
     _, passed = Q.gate_columns(F.col("valid_ratio"), rules.threshold)
     passing = counts.where(passed).select(W.DATE)
-    rounded = K.category_kpis(snapshots.join(passing, W.DATE, "left_semi"))
-    load_kpis(spark, root, rounded)
+    return passing, K.category_kpis(snapshots.join(passing, W.DATE, "left_semi"))
+
+
+def _backfill(spark, tables_dir, snapshots, rule_set_name, target_dir):
+    root = copy_history(spark, tables_dir, "kpi_history", target_dir)
+    load_kpis(spark, root, _passing_kpis(spark, tables_dir, snapshots, rule_set_name)[1])
     return W.read_table_at(spark, root, W.KPI_SCHEMA)
 
 
+def warehouse_drift(spark: SparkSession, tables_dir: str, rule_set_name: str = "default") -> DataFrame:
+    """Stored category KPIs that differ from what a full backfill would load.
+
+    Only dates whose snapshot passes its gate are audited. A row is ``missing`` when it is
+    not stored, an ``orphan`` when the snapshot yields no such category, and ``stale`` when
+    any of its five values differs.
+    """
+    passing, rounded = _passing_kpis(spark, tables_dir, current(spark, tables_dir), rule_set_name)
+    expected = W.to_storage(W.kpi_candidates(rounded), W.KPI_SCHEMA)
+    stored = read_table(spark, tables_dir, "kpi_history").join(passing, W.DATE, "left_semi")
+    stored = stored.select(*[F.col(f.name).cast(f.dataType) for f in W.KPI_SCHEMA.fields])
+    keys, values = list(W.KPI_KEYS), [f.name for f in W.KPI_SCHEMA.fields if f.name not in W.KPI_KEYS]
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*keys, F.struct(*values).alias(name))
+
+    status = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("expected").isNull(), "orphan")
+        .when(~F.col("stored").eqNullSafe(F.col("expected")), "stale")
+    )
+    both = side("stored", stored).join(side("expected", expected), keys, "full").withColumn("status", status)
+    return both.where("status IS NOT NULL").select(
+        *keys,
+        "status",
+        F.col("stored.total_consumption").alias("stored_consumption"),
+        F.col("expected.total_consumption").alias("expected_consumption"),
+        F.col("stored.avg_consumption_m2").alias("stored_intensity"),
+        F.col("expected.avg_consumption_m2").alias("expected_intensity"),
+    )
+
+
 BACKFILL_ALL_SNAPSHOTS_SQL = _load_kpis_sql(
     f"""date_execution IN (
   SELECT date_execution FROM (SELECT date_execution, {_NOT_NULL} AND {_NON_NEG} AND {_UNIQUE} AS ok FROM cur)
@@ -219,6 +255,21 @@ BACKFILL_ALL_SNAPSHOTS_SQL = _load_kpis_sql(
 )
 
 
+WAREHOUSE_DRIFT_SQL = f"""{_WITH}, {_PROJECTED},
+ok AS (SELECT date_execution FROM (SELECT date_execution, {_NOT_NULL} AND {_NON_NEG} AND {_UNIQUE} AS ok FROM cur)
+       GROUP BY 1 HAVING count_if(ok) / count(*) >= 0.95),
+e AS (SELECT * FROM projected WHERE date_execution IN (FROM ok)),
+s AS (SELECT * FROM kpi_history WHERE date_execution IN (FROM ok))
+SELECT date_execution, activity_category,
+       CASE WHEN s.nb IS NULL THEN 'missing' WHEN e.nb IS NULL THEN 'orphan' ELSE 'stale' END AS status,
+       s.total_consumption AS stored_consumption, e.total_consumption AS expected_consumption,
+       s.avg_consumption_m2 AS stored_intensity, e.avg_consumption_m2 AS expected_intensity
+FROM (SELECT *, 1 AS nb FROM s) s FULL JOIN (SELECT *, 1 AS nb FROM e) e USING (date_execution, activity_category)
+WHERE (s.nb, s.nb_declarations, s.total_surface_m2, s.total_consumption, s.avg_consumption, s.avg_consumption_m2)
+  IS DISTINCT FROM
+  (e.nb, e.nb_declarations, e.total_surface_m2, e.total_consumption, e.avg_consumption, e.avg_consumption_m2)"""
+
+
 def refresh_changed_dates(
     spark: SparkSession,
     tables_dir: str,

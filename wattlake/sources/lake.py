@@ -9,6 +9,7 @@ its source files.  Superseded landings are never mixed in.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -100,8 +101,11 @@ def write_snapshots(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(DATE) == F.lit(d).cast("date")).alias(f"rows_{i}") for i, d in enumerate(wanted)],
     )
+    # Rows of a date are brought together first: a date then has few files, and adaptive
+    # execution splits one that is too large for a single task.
     (
-        observed.write.mode("overwrite")
+        observed.hint("rebalance", DATE)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(DATE)
@@ -133,18 +137,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_lake(spark: SparkSession, lake_root: str, dates=None) -> DataFrame:
-    """Read a lake written by :func:`write_snapshots`; schemas of dates are merged.
+    """Read a lake written by :func:`write_snapshots`, with the columns of all dates.
+
+    A date is written at once, so one file of each date tells its columns.
 
     With ``dates``, only those run-date folders are listed and read, so a run's
     cost does not grow with the age of the lake.
     """
-    reader = spark.read.option("mergeSchema", "true")
-    if dates is None:
-        df = reader.parquet(lake_root)
-    else:
-        root = lake_root.rstrip("/")
+    root = lake_root.rstrip("/")
+    parts = [root]
+    if dates is not None:
         parts = [f"{root}/{DATE}={d}" for d in sorted(set(dates)) if path_exists(spark, f"{root}/{DATE}={d}")]
-        if not parts:
-            return reader.parquet(lake_root).where(F.lit(False)).withColumn(DATE, F.col(DATE).cast("date"))
-        df = reader.option("basePath", root).parquet(*parts)
-    return df.withColumn(DATE, F.col(DATE).cast("date"))
+    files = spark.read.option("basePath", root).parquet(*(parts or [root])).inputFiles()
+    one_per_date = {file.rpartition("/")[0]: unquote(file) for file in files}
+    schema = spark.read.options(basePath=root, mergeSchema=True).parquet(*one_per_date.values()).schema
+    df = spark.read.schema(schema).option("basePath", root).parquet(*(parts or [root]))
+    return df.where(F.lit(bool(parts))).withColumn(DATE, F.col(DATE).cast("date"))

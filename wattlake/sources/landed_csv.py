@@ -117,14 +117,22 @@ def landed_records(landed: DataFrame) -> DataFrame:
     )
 
 
+def _header(content: Column) -> Column:
+    """The unquoted header fields of a file's text; NULL when the file has none."""
+    first = F.regexp_extract(_clean_text(content), RECORD_PATTERN, 0)
+    return F.when(first != "", F.transform(split_fields(first), unquote_field))
+
+
+def header_variants(landed: DataFrame) -> DataFrame:
+    """The distinct headers per run date: ``run_date`` and normalised ``names``, which are
+    empty for a file without a header. Most dates have one or two, however many files."""
+    raw = landed.select("run_date", F.coalesce(_header(F.col("content")), F.array().cast("array<string>")).alias("raw"))
+    return raw.select("run_date", F.transform("raw", normalize_header_name).alias("names")).distinct()
+
+
 def header_fields(landed: DataFrame) -> DataFrame:
     """One row per landed file and header field: position, raw and normalised name."""
-    first = F.regexp_extract(_clean_text(F.col("content")), RECORD_PATTERN, 0)
-    header = landed.select(
-        "file_name",
-        "run_date",
-        F.when(first != "", F.transform(split_fields(first), unquote_field)).alias("raw_names"),
-    )
+    header = landed.select("file_name", "run_date", _header(F.col("content")).alias("raw_names"))
     return header.select(
         "file_name",
         "run_date",

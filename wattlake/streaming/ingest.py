@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from wattlake.plans.landing_queries import header_names, parsed_snapshot_rows
+from wattlake.plans.landing_queries import HeaderCollisionError, colliding_files, header_names, parsed_snapshot_rows
 from wattlake.sources.landed_csv import CSV_COLUMNS
-from wattlake.sources.lake import write_snapshots
+from wattlake.sources.lake import DATE, SOURCE, path_exists, read_lake, write_snapshots
 
 LANDED_SCHEMA = StructType(
     [
@@ -31,19 +31,29 @@ LANDED_SCHEMA = StructType(
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, lake_root: str, log_root: str) -> None:
-    """Parse one micro-batch of landed files and replace the snapshots of its dates.
+    """Parse one micro-batch of landed files into the snapshots of their dates.
 
-    Within a batch, a run date takes the rows of all its files; a later batch
-    with a file of the same date replaces them.
+    A file replaces what an earlier landing of the same date and name left; the other
+    files of its date stay. A file whose header repeats a name stops the stream before
+    anything is written.
     """
     files = batch.persist()
     try:
         if files.isEmpty():
             return
+        colliding = colliding_files(files)
+        if colliding:
+            raise HeaderCollisionError("header names collide in " + ", ".join(colliding))
         known = {c for c, _ in CSV_COLUMNS}
         extra = [n for n in header_names(files) if n not in known or n == "commentaire"]
         dates = [str(r[0]) for r in files.select("run_date").distinct().collect()]
-        write_snapshots(parsed_snapshot_rows(files, extra), lake_root, dates)
+        rows = parsed_snapshot_rows(files, extra)
+        spark = batch.sparkSession
+        if path_exists(spark, lake_root):
+            landed = files.select(F.col("run_date").alias(DATE), F.col("file_name").alias(SOURCE))
+            others = read_lake(spark, lake_root, dates).join(landed, [DATE, SOURCE], "left_anti")
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        write_snapshots(rows, lake_root, dates)
         (
             files.select("file_name", "run_date", "landed_at", F.lit(batch_id).alias("batch_id"))
             .write.mode("overwrite")
