@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattlake.operators.breakdowns import hierarchy_rollup, kpi_by_dimension
 from wattlake.operators.kpi import kpi_by_category
 from wattlake.operators.landing import missing_required
-from wattlake.operators.stats import sigma_clipped_means
+from wattlake.operators.stats import anomaly_scores, sigma_clipped_means
 from wattlake.plans import jobs
 from wattlake.sources.landed_csv import header_fields, landed_records, unquote_field
 from wattlake.sources.tables import read_table
@@ -74,6 +74,23 @@ def test_equal_intensities_keep_their_category(spark):
     assert found == {"same": (3, 0, 1), "one": (1, 0, 1)}
 
 
+def test_clipping_tests_values_against_every_pass(spark):
+    # 100 falls in the first pass; only then is 10 far from the others.
+    df = declarations(spark, [("c", 1, 1)] * 10 + [("c", 1, 2)] * 10 + [("c", 1, 10), ("c", 1, 100)])
+    r = sigma_clipped_means(df).first()
+    assert (r.kept_rows, r.dropped_rows, r.clipped_mean, r.passes) == (20, 2, 1.5, 3)
+
+
+def test_anomaly_scores_of_known_intensities(spark):
+    # Log intensities 0, 1, 2, 3 and 20: the median is 2 and the median distance from it 1.
+    df = declarations(spark, [("c", 1, math.exp(k)) for k in (0, 1, 2, 3, 20)] + [("c", 1, 0)])
+    found = {round(r.intensity, 3): (r.score, r.suspect) for r in anomaly_scores(df).collect()}
+    for k in (0, 1, 2, 3, 20):
+        score, suspect = found[round(math.exp(k), 3)]
+        assert score == pytest.approx(abs(k - 2) / 1.4826) and suspect == (k == 20)
+    assert found[0] == (None, False)
+
+
 def test_a_second_run_keeps_what_the_first_one_loaded(spark, small_dir, tmp_path):
     where = jobs.prepare_warehouse(spark, small_dir, str(tmp_path / "warehouse"))
     jobs.daily_run(spark, small_dir, "2025-03-11", where=where)

@@ -67,59 +67,46 @@ def sigma_clipped_means(df: DataFrame, keys=KEYS, sigmas: float = 3.0) -> DataFr
 
     Each pass computes the mean and population standard deviation of the kept
     values and drops every kept value farther than ``sigmas`` deviations; a group
-    stops at the first pass that drops nothing. One pass is one aggregate that
-    both counts the drops of the current statistics and computes the next
-    statistics, plus a broadcast join of the per-group statistics; the kept rows
-    are checkpointed between passes so lineage stays short. Only the number of
-    groups still clipping reaches the driver. Every pass that continues removes
-    at least one value, so the loop ends after at most as many passes as the
-    largest group has values.
+    stops at the first pass that drops nothing. What a group has dropped follows
+    from the (mean, deviation) pairs of its passes, so only these are kept between
+    passes: one row per group, never the values. A pass is one scan and one
+    aggregate over the groups still clipping. Every pass that continues removes at
+    least one value, so the loop ends after at most as many passes as the largest
+    group has values.
     """
     ensure_checkpoint_dir(df.sparkSession)
     grp = [*keys, CATEGORY]
+    x = F.col("x")
     vals = usable_rows(df).where(F.col(CATEGORY).isNotNull()).select(*grp, row_intensity().alias("x"))
-    first = vals.groupBy(*grp).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.avg("x").alias("m"),
-        F.stddev_pop("x").alias("s"),
+    measured = [
         F.count(F.lit(1)).alias("n"),
-    )
-    totals = first.select(*grp, "total").checkpoint(eager=True)
-    stats = first.select(*grp, "m", "s", "n").checkpoint(eager=True)
-    active = vals.checkpoint(eager=True)
-    done = None
-    k = 0
-    while True:
-        k += 1
-        far = F.abs(F.col("x") - F.col("m")) > F.lit(sigmas) * F.col("s")
+        F.struct(F.avg("x").alias("m"), F.stddev_pop("x").alias("s")).alias("spread"),
+    ]
+
+    def outlier(spread: Column) -> Column:
         # Equal values have no outlier, though their mean may be off by a rounding error.
-        flagged = active.join(stats, grp).withColumn("_drop", (F.col("s") > 0) & far)
-        nxt = flagged.groupBy(*grp).agg(
-            F.count_if("_drop").alias("dropped"),
-            F.first("m").alias("m_cur"),
-            F.first("n").alias("n_cur"),
-            F.avg(F.when(~F.col("_drop"), F.col("x"))).alias("m"),
-            F.stddev_pop(F.when(~F.col("_drop"), F.col("x"))).alias("s"),
-            F.count_if(~F.col("_drop")).alias("n"),
-        ).checkpoint(eager=True)
-        finished = nxt.where(F.col("dropped") == 0).select(
-            *grp, F.col("n_cur").alias("kept_rows"), F.col("m_cur").alias("clipped_mean"), F.lit(k).alias("passes")
+        return (spread["s"] > 0) & (F.abs(x - spread["m"]) > F.lit(sigmas) * spread["s"])
+
+    clipping = vals.groupBy(*grp).agg(*measured)
+    clipping = clipping.select(*grp, F.col("n").alias("total"), F.col("n").alias("before"), F.array("spread").alias("spreads"))
+    clipping = clipping.checkpoint(eager=True)
+    done, passes = None, 0
+    while done is None or not clipping.isEmpty():
+        passes += 1
+        kept = vals.join(clipping, grp).where(~F.exists("spreads", outlier)).groupBy(*grp).agg(*measured)
+        compared = clipping.join(kept, grp).checkpoint(eager=True)
+        finished = compared.where("n = before").select(
+            *grp,
+            F.col("n").alias("kept_rows"),
+            (F.col("total") - F.col("n")).alias("dropped_rows"),
+            F.element_at("spreads", -1)["m"].alias("clipped_mean"),
+            F.lit(passes).alias("passes"),
         )
         done = finished if done is None else done.unionByName(finished)
-        going = nxt.where(F.col("dropped") > 0).select(*grp, "m", "s", "n")
-        if going.isEmpty():
-            break
-        stats = going.checkpoint(eager=True)
-        active = flagged.where(~F.col("_drop")).select(*grp, "x").join(stats.select(*grp), grp, "left_semi").checkpoint(
-            eager=True
+        clipping = compared.where("n < before").select(
+            *grp, "total", F.col("n").alias("before"), F.array_append("spreads", F.col("spread")).alias("spreads")
         )
-    return done.join(totals, grp).select(
-        *grp,
-        F.col("kept_rows").cast("bigint").alias("kept_rows"),
-        (F.col("total") - F.col("kept_rows")).cast("bigint").alias("dropped_rows"),
-        "clipped_mean",
-        F.col("passes").cast("int").alias("passes"),
-    )
+    return done
 
 
 def consumption_area_fit(df: DataFrame, keys=KEYS) -> DataFrame:

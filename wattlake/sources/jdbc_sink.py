@@ -2,9 +2,9 @@
 
 Rows are first written to a staging table by Spark's JDBC writer, in parallel
 from the executors. One keyed statement then moves them into the target inside a
-single transaction and the staging table is dropped, so the target never shows a
-half-applied load, and a failed delivery can simply be repeated: the merge is
-keyed, so running it twice leaves the same rows.
+single transaction, so the target never shows a half-applied load. The staging
+table is dropped whether or not the merge succeeds. A failed delivery can simply be
+repeated: the merge is keyed, so running it twice leaves the same rows.
 
 Two statement forms are supported: PostgreSQL's ``INSERT ... ON CONFLICT`` and
 the standard ``MERGE``. Only the columns in ``update_columns`` are overwritten
@@ -75,11 +75,14 @@ def deliver(
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.executeUpdate(sql)
-        stmt.executeUpdate(f"DROP TABLE {_ident(staging)}")
-        conn.commit()
-    except Exception:
-        conn.rollback()
-        raise
+        try:
+            stmt.executeUpdate(sql)
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            stmt.executeUpdate(f"DROP TABLE {_ident(staging)}")
+            conn.commit()
     finally:
         conn.close()

@@ -2,10 +2,10 @@
 
 Jobs that write (snapshots, warehouse tables, quarantines, streaming state) need a
 folder that every executor can reach. The shared folder named by
-``spark.checkpoint.dir`` is used when the session sets it; otherwise the session's
-warehouse folder is used and registered as the checkpoint folder, so that
-``DataFrame.checkpoint()`` works too. Each call returns a new sub-folder, so runs
-never share or delete each other's files.
+``spark.checkpoint.dir`` is used when the session sets it. A cluster must set it; a
+local session may use its warehouse folder instead, which is then registered as the
+checkpoint folder, so that ``DataFrame.checkpoint()`` works too. Each call returns a
+new sub-folder, so runs never share or delete each other's files.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ def _shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and every executor can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_wattlake"
         spark.sparkContext.setCheckpointDir(root)
