@@ -6,7 +6,7 @@ against; the last one packs what is left.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.llm.decontamination import benchmark_passages
@@ -19,9 +19,33 @@ from wattlake.llm.storage import kept
 from wattlake.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids of ``dropped``; rows that have no doc_id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+#: Names a row in the written tables: a doc_id can be missing or stand on several rows.
+ROW = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``ROW`` of its own for every row, written if it has none yet, so that
+    every later read sees the same."""
+    return docs if ROW in docs.columns else kept(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """What the operators read, with ``ROW`` in place of the doc_id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _one_of_each(docs: DataFrame, found: DataFrame, group: str, *first: Column) -> DataFrame:
+    """``docs`` with one row of each group: the least by ``first``, then by doc_id.
+
+    ``found`` has an operator's verdicts on ``_by_row(docs)``; ``group`` is its column with
+    the row that it kept.
+    """
+    copies = kept(found.where("NOT kept").select(F.col("doc_id").alias(ROW), F.col(group).alias("group")), "copies")
+    members = copies.unionByName(copies.select(F.col("group").alias(ROW), "group").distinct())
+    order = F.struct(*first, F.col("doc_id").isNull(), F.col("doc_id"), F.col(ROW))
+    ordered = docs.select(ROW, order.alias("order")).join(members, ROW)
+    stays = ordered.groupBy("group").agg(F.min("order").getField(ROW).alias(ROW))
+    return docs.join(members.join(stays, ROW, "left_anti"), ROW, "left_anti")
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,22 +53,30 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     language likelier than all others together, go."""
     found = identify_language(docs.withColumn("row", F.struct("*")), language_samples(docs))
     likely = (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= 0.5)
-    return found.where(likely).select("row.*")
+    return found.where(likely).select("row.*").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of texts that are equal apart from white space."""
-    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+    """One document of each group of texts that are equal apart from white space: the one
+    with the most characters, then the smallest doc_id."""
+    rows = _keyed(docs)
+    chars = F.length(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return _one_of_each(rows, exact_duplicates(_by_row(rows)), "keep_id", -chars).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by 80% common five-word shingles."""
-    return _without(docs, near_duplicates(docs, words=5, similarity=0.8).where("NOT kept"))
+    """One document of each group linked by 80% common five-word shingles: the one with
+    the smallest doc_id."""
+    rows = _keyed(docs)
+    found = near_duplicates(_by_row(rows), words=5, similarity=0.8)
+    return _one_of_each(rows, found, "component_id").select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _keyed(docs)
+    found = benchmark_passages(_by_row(rows), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
