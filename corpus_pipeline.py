@@ -49,11 +49,10 @@ def _one_of_each(docs: DataFrame, found: DataFrame, group: str, *first: Column)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language of the labelled ones; texts without letters, or with no
-    language likelier than all others together, go."""
+    """Documents in a language of the labelled ones; texts without letters go. Short texts
+    stay even if several languages fit them equally well."""
     found = identify_language(docs.withColumn("row", F.struct("*")), language_samples(docs))
-    likely = (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= 0.5)
-    return found.where(likely).select("row.*").withColumn(ROW, F.monotonically_increasing_id())
+    return found.where(F.col("language.lang_pred") != UNDETERMINED).select("row.*").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

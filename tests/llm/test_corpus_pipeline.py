@@ -37,3 +37,9 @@ def test_one_row_of_near_copies_stays_whatever_its_id(spark):
 def test_only_rows_with_benchmark_items_go(spark, tables):
     rows = [(1, TEXT), (1, "clean"), (None, TEXT), (None, "clean too")]
     assert left(spark, stages.without_benchmark_items, rows, tables) == [(1, "clean"), (None, "clean too")]
+
+
+def test_words_that_fit_several_languages_stay(spark):
+    rows = [(0, "the a", "en"), (1, "der a", "de"), (2, "les a", "fr"), (3, "A.", None), (4, "12 !", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in stages.in_known_language(spark, docs, "").collect()) == [0, 1, 2, 3]
