@@ -58,12 +58,30 @@ def test_reordered_passages_are_found_and_clean_documents_left(spark, odd_docs,
         [("a", passage), ("b", None), ("c", "clean text"), (None, passage)], "item_id string, text string"
     )
     found = benchmark_passages(docs, items).collect()
-    assert sorted((r.doc_id, r.item_id or "", r.coverage) for r in found) == [(i, a, 1.0) for i in (1, 2) for a in ("", "a")]
+    want = [(i, a, 1.0) for i in (1, 2) for a in ("", "a")] + [(5, "c", 1.0)]
+    assert sorted((r.doc_id, r.item_id or "", r.coverage) for r in found) == want
     assert benchmark_passages(odd_docs, items).count() == 0
     assert benchmark_passages(no_docs, items).count() == 0
     assert benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_one_edited_word_never_hides_an_item(spark):
+    item = [f"w{i}" for i in range(12)]
+    texts = []
+    for i in range(12):
+        texts += [item[:i] + new + item[i + k :] for new, k in ((["x"], 1), ([], 1), (["x"], 0))]
+    rows = [(i, " ".join(["before", *text, "after"])) for i, text in enumerate(texts)]
+    rows += [(100, " ".join(item[:9])), (101, "only w3 w4 here"), (102, "w4 w3"), (103, "W3"), (104, "w3\nw4")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("long", " ".join(item)), ("short", "w3 w4"), ("blank", " ")], "item_id string, text string")
+    found = benchmark_passages(docs, items).collect()
+    words = {r.doc_id: r.matched_words for r in found if r.item_id == "long"}
+    assert words == {i: 12 if i % 3 == 2 else 11 for i in range(36)}
+    short = {i for i, text in rows if " w3 w4 " in f" {' '.join(text.split())} "}
+    assert {r.doc_id for r in found if r.item_id == "short"} == short and {101, 104} <= short
+    assert {r.item_id for r in found} == {"long", "short"}
+
+
 def test_lines_on_many_sites_go(spark, odd_docs, no_docs):
     draw = random.Random(4)
     rows = [

@@ -2,9 +2,10 @@
 
 Runs of ``MATCH`` words that a document and a benchmark item share are found by their
 rolling hashes and grown into matches. The longest match is marked first, then the
-longest of what is left, and so on; no word is marked twice. The share of the item's
-words that end up marked tells whether the document holds the item, in whatever order its
-parts stand there.
+longest of what is left, and so on; no word is marked twice. Shorter runs then count too
+where they stand to a marked one as in the item, give or take one word. The share of the
+item's words that end up marked tells whether the document holds the item, in whatever
+order its parts stand there. An item of fewer than ``MATCH`` words is one run.
 """
 
 from __future__ import annotations
@@ -29,12 +30,12 @@ BLOCK_CHARS = 10_000_000
 
 
 class Seeds(NamedTuple):
-    """Every run of ``MATCH`` words of the items, sorted by hash."""
+    """Every run of ``match`` words of some items, sorted by hash."""
 
+    match: int
     hashes: np.ndarray
     items: np.ndarray
     places: np.ndarray
-    sizes: np.ndarray  # words per item
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -44,8 +45,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, coverage: float =
     other columns are ignored. Returns ``doc_id``, ``item_id``, ``matched_words`` and
     ``coverage``, one row per document and item found; clean documents have none.
 
-    Words are compared without regard to A-Z case. NULL texts hold nothing, and items of
-    fewer than ``MATCH`` words are never found. Repeated rows on either side are compared
+    Words are compared without regard to A-Z case. NULL texts hold nothing, and items
+    without words are never found. One of fewer than ``MATCH`` words is found where all its
+    words stand in a row. Repeated rows on either side are compared
     each. A benchmark larger than ``BLOCK_CHARS`` is compared in blocks, one scan each.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").cast("string"))
@@ -63,33 +65,36 @@ def _passages(docs: DataFrame, items: DataFrame, rows: list, coverage: float) ->
     kind = items.schema["item_id"].dataType.simpleString()
 
     def find(batch: pa.RecordBatch) -> dict:
-        seeds = _seeds(texts)
+        parts, runs = _seeds(texts)
         owners, items, matched = [], [], []
         for row, data, offsets in slices(batch.column("text")):
             words, first = row_words(data, offsets)
-            hashes = shingle_hashes(words, MATCH)
-            low = np.searchsorted(seeds.hashes, hashes, "left")
-            high = np.searchsorted(seeds.hashes, hashes, "right")
-            hits = np.flatnonzero(high > low)
-            owner = np.searchsorted(first, hits, "right") - 1
-            inside = hits + MATCH <= first[owner + 1]
-            hits, owner = hits[inside], owner[inside]
-            for a, b in _stretches(owner):
-                pairs = defaultdict(list)
-                for at in hits[a:b].tolist():
-                    for seed in range(low[at], high[at]):
-                        pairs[int(seeds.items[seed])].append((at - int(seeds.places[seed]), at))
-                for item, shared in pairs.items():
-                    marked = tiled_words(shared, MATCH)
-                    if marked >= coverage * seeds.sizes[item]:
-                        owners.append(row + int(owner[a]))
-                        items.append(item)
-                        matched.append(marked)
+            for seeds in runs:
+                hashes = shingle_hashes(words, seeds.match)
+                low = np.searchsorted(seeds.hashes, hashes, "left")
+                high = np.searchsorted(seeds.hashes, hashes, "right")
+                hits = np.flatnonzero(high > low)
+                owner = np.searchsorted(first, hits, "right") - 1
+                inside = hits + seeds.match <= first[owner + 1]
+                hits, owner = hits[inside], owner[inside]
+                for a, b in _stretches(owner):
+                    start, end = first[owner[a]], first[owner[a] + 1]
+                    pairs = defaultdict(list)
+                    for at in hits[a:b].tolist():
+                        for seed in range(low[at], high[at]):
+                            place = at - int(start)
+                            pairs[int(seeds.items[seed])].append((place - int(seeds.places[seed]), place))
+                    for item, shared in pairs.items():
+                        marked = tiled_words(shared, seeds.match, words[start:end], parts[item])
+                        if marked >= coverage * len(parts[item]):
+                            owners.append(row + int(owner[a]))
+                            items.append(item)
+                            matched.append(marked)
         return {
             "doc_id": batch.column("doc_id").take(pa.array(owners, pa.int64())),
             "item_id": pa.array([ids[i] for i in items]).cast(item_type(kind)),
             "matched_words": pa.array(matched, pa.int64()),
-            "coverage": np.array(matched, float) / seeds.sizes[np.array(items, int)],
+            "coverage": np.array(matched, float) / np.array([len(parts[i]) for i in items], float),
         }
 
     def item_type(kind: str) -> pa.DataType:
@@ -100,19 +105,24 @@ def _passages(docs: DataFrame, items: DataFrame, rows: list, coverage: float) ->
 
 
 @lru_cache(maxsize=2)
-def _seeds(texts: tuple[str, ...]) -> Seeds:
-    parts, sizes = [], []
+def _seeds(texts: tuple[str, ...]) -> tuple[list[np.ndarray], list[Seeds]]:
+    """The words of every item, and the seeds of all items by the length of their runs."""
+    parts: list[np.ndarray] = []
     for _, data, offsets in slices(pa.array(texts, pa.large_string())):
         words, first = row_words(data, offsets)
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            hashes = shingle_hashes(words[a:b], MATCH)
-            parts.append((hashes, np.full(len(hashes), len(sizes)), np.arange(len(hashes))))
-            sizes.append(b - a)
-    if not parts:
-        return Seeds(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
-    hashes, items, places = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.argsort(hashes, kind="stable")
-    return Seeds(hashes[order], items[order], places[order], np.array(sizes))
+        parts += [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+    by_match = defaultdict(list)
+    for item, words in enumerate(parts):
+        if len(words):
+            match = min(MATCH, len(words))
+            hashes = shingle_hashes(words, match)
+            by_match[match].append((hashes, np.full(len(hashes), item), np.arange(len(hashes))))
+    runs = []
+    for match, found in by_match.items():
+        hashes, items, places = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(hashes, kind="stable")
+        runs.append(Seeds(match, hashes[order], items[order], places[order]))
+    return parts, runs
 
 
 def _stretches(values: np.ndarray) -> list[tuple[int, int]]:
@@ -121,27 +131,46 @@ def _stretches(values: np.ndarray) -> list[tuple[int, int]]:
     return list(zip([0, *cuts], [*cuts, len(values)], strict=True)) if len(values) else []
 
 
-def tiled_words(shared: list[tuple[int, int]], match: int) -> int:
+def tiled_words(
+    shared: list[tuple[int, int]], match: int, text: np.ndarray | None = None, item: np.ndarray | None = None
+) -> int:
     """Words marked by greedy tiling.
 
     ``shared`` has a pair for every run of ``match`` words that both texts have: how far
-    the text's place lies behind the item's, and the place in the text.
+    the text's place lies behind the item's, and the place in the text. With the words of
+    both, shorter runs count as well where they lie as far behind as a marked run, or one
+    word more or less, as after a changed, added or missing word.
     """
-    matches, shared = [], sorted(set(shared))
+    in_text: set[int] = set()
+    in_item: set[int] = set()
+    shifts = _tile(shared, match, in_text, in_item)
+    if text is not None and item is not None and len(in_item) < len(item):
+        beside = []
+        for shift in {s + k for s in shifts for k in (-1, 0, 1)}:
+            a, b = max(0, shift), min(len(text), len(item) + shift)
+            if a < b:
+                equal = np.flatnonzero(text[a:b] == item[a - shift : b - shift]) + a
+                beside += [(shift, at) for at in equal.tolist()]
+        _tile(beside, 1, in_text, in_item)
+    return len(in_item)
+
+
+def _tile(shared: list[tuple[int, int]], match: int, in_text: set[int], in_item: set[int]) -> set[int]:
+    """Mark the longest runs first, in both sets of places; returns how far they lie behind."""
+    matches, shifts, shared = [], set(), sorted(set(shared))
     for k, (shift, at) in enumerate(shared):
         if k and shared[k - 1] == (shift, at - 1):
             matches[-1][0] -= 1
         else:
             matches.append([-match, at, shift])
     heapq.heapify(matches)
-    in_text: set[int] = set()
-    in_item: set[int] = set()
     while matches:
         length, at, shift = heapq.heappop(matches)
         free = [p not in in_text and p - shift not in in_item for p in range(at, at - length)]
         if all(free):
             in_text.update(range(at, at - length))
             in_item.update(range(at - shift, at - length - shift))
+            shifts.add(shift)
             continue
         start = 0
         for k in range(len(free) + 1):  # what is left of a match goes back in line
@@ -149,4 +178,4 @@ def tiled_words(shared: list[tuple[int, int]], match: int) -> int:
                 if k - start >= match:
                     heapq.heappush(matches, [start - k, at + start, shift])
                 start = k + 1
-    return len(in_item)
+    return shifts
