@@ -17,6 +17,7 @@ from wattlake.llm.language import identify_language, language_samples
 from wattlake.llm.near_duplicates import near_duplicates
 from wattlake.llm.packing import document_pieces, packed
 from wattlake.llm.quality import learn_quality, score_quality
+from wattlake.llm.repetition import without_repetition
 from wattlake.llm.storage import mapped
 from wattlake.llm.token_files import read_token_files, write_token_files
 from wattlake.sources.tables import read_table
@@ -100,3 +101,28 @@ def documents_with_benchmark_items(spark: SparkSession, tables_dir: str) -> Data
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that stand on many sources."""
     return without_boilerplate(read_table(spark, tables_dir, "documents"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the one with the most periods, and digests of
+    all of them and of the text without repetition."""
+    found = without_repetition(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
+    # The runs are sorted by start and period, and of equal maxima the first is taken.
+    longest = F.reduce(
+        "runs",
+        F.lit(None).cast("struct<start: long, length: long, period: long>"),
+        lambda best, run: F.when(
+            best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run
+        ).otherwise(best),
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )

@@ -48,8 +48,9 @@ class _Powers:
 _powers = _Powers()
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, lower-cased bytes, row offsets into them) of runs of rows.
+def slices(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row offsets into them) of runs of rows; A-Z come lower-cased
+    unless ``lower`` is false.
 
     NULL texts read as empty.
     """
@@ -64,7 +65,8 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1)
-        yield row, LOWER[raw[ends[row] : ends[stop]]], ends[row : stop + 1] - ends[row]
+        data = raw[ends[row] : ends[stop]]
+        yield row, LOWER[data] if lower else data, ends[row : stop + 1] - ends[row]
         row = stop
 
 
