@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass hangs every node's larger neighbours, then its smaller ones, on the
     smallest node it sees. Passes end when the links no longer change: every node
     then hangs directly on its component. Nodes with NULL ends and self-links are
-    ignored. A node with very many links is one join key whose rows the adaptive
-    skew join splits.
+    ignored. The smallest neighbour of each node is written before it is joined with the
+    links, so the adaptive skew join can split a node with very many links.
     """
     links = kept(_tidy(links), "links")
     before = None
@@ -40,12 +40,12 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    least = kept(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
     return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     links = _tidy(links)
-    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    least = kept(links.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
     moved = links.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v")))

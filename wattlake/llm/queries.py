@@ -15,6 +15,7 @@ from wattlake.llm.decontamination import benchmark_passages
 from wattlake.llm.exact_duplicates import exact_duplicates
 from wattlake.llm.language import identify_language, language_samples
 from wattlake.llm.near_duplicates import near_duplicates
+from wattlake.llm.near_vectors import near_duplicate_vectors
 from wattlake.llm.packing import document_pieces, packed
 from wattlake.llm.quality import learn_quality, score_quality
 from wattlake.llm.repetition import without_repetition
@@ -126,3 +127,8 @@ def repetition_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def near_copies_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of at least 0.95."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
