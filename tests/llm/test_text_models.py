@@ -1,33 +1,65 @@
 """Language identification and quality scores."""
 
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
-from wattlake.llm.language import _transitions, identify_language, language_samples
+from wattlake.llm import language
+from wattlake.llm.language import identify_language, language_samples
 from wattlake.llm.quality import learn_quality, score_quality
 from wattlake.llm.queries import held_out
+from wattlake.llm.words import slices
 from wattlake.sources.tables import read_table
 
 
-def test_phrases_are_the_longest_that_the_sample_holds():
-    draw = random.Random(1)
-    for _ in range(50):
-        sample = draw.choices(range(3), k=30)
-        text = draw.choices(range(3), k=40)
-        table = _transitions(sample, 4)
-        state, phrases = 0, 1
-        for c in text:
-            state = table[state, c]
-            if state < 0:
-                state, phrases = ~state, phrases + 1
-        whole, want, at = "".join(map(str, sample)), 0, 0
-        while at < len(text):
-            n = 1
-            while at + n < len(text) and "".join(map(str, text[at : at + n + 1])) in whole:
-                n += 1
-            at, want = at + n, want + 1
-        assert phrases == want
+def phrase_starts(text, sample):
+    """Where the phrases of a plain parse from left to right begin."""
+    whole, at, starts = "".join(map(str, sample)), 0, []
+    while at < len(text):
+        starts.append(at)
+        n = 1
+        while at + n < len(text) and "".join(map(str, text[at : at + n + 1])) in whole:
+            n += 1
+        at += n
+    return starts
+
+
+@pytest.mark.parametrize("window", [1, 7, 256])
+def test_phrases_are_the_longest_that_the_sample_holds(monkeypatch, window):
+    monkeypatch.setattr(language, "WINDOW", window)
+    draw = random.Random(window)
+    for _ in range(40):
+        sample = draw.choices(range(draw.choice([1, 3])), k=30)
+        texts = [draw.choices(range(4), [9, 9, 9, 1], k=draw.choice([0, 1, 40, 90])) for _ in range(5)]
+        texts += [draw.choices(range(3), k=3) * 40, [0] * 100]
+        codes, offsets = np.array(sum(texts, []), np.uint8), np.cumsum([0, *map(len, texts)])
+        starts = language.phrase_starts(codes, offsets, language._transitions(sample, 4))
+        want = [offsets[i] + at for i, text in enumerate(texts) for at in phrase_starts(text, sample)]
+        assert np.flatnonzero(starts).tolist() == want
+
+
+def test_the_language_with_the_fewest_weighted_phrases_wins():
+    draw = random.Random(6)
+    samples = tuple((name, "".join(draw.choices(letters, k=300))) for name, letters in (("x", "abcé"), ("y", "bcde")))
+    texts = ["".join(draw.choices("abcdeé", k=draw.choice([1, 30, 900]))) for _ in range(60)]
+    codes, automata = language._parsers(samples)
+    _, data, offsets = next(slices(pa.array(texts)))
+    for text, bits in zip(texts, language._bits(data, offsets, codes, automata), strict=True):
+        want = []
+        for _, sample in samples:
+            want.append(len(phrase_starts(text.encode("utf-8").decode("latin-1"), sample.encode("utf-8").decode("latin-1"))))
+        for phrases, found, (_, sample) in zip(want, bits, samples, strict=True):
+            assert abs(found - phrases * math.log2(len(sample.encode()) + 1)) < 1e-6
+
+
+def test_whole_texts_are_learned(spark):
+    rows = [(i, "en", f"start {i} " + "x" * 1500 + " end") for i in range(50)] + [(99, "fr", "long " * 5000), (98, None, "no")]
+    samples = dict(language_samples(spark.createDataFrame(rows, "doc_id long, lang string, text string"), rows=4))
+    assert len(samples["en"].split("\n")) == 4 and all(t.endswith(" end") for t in samples["en"].split("\n"))
+    assert samples["fr"] == "long " * 5000 and len(samples) == 2
 
 
 def test_held_out_languages_are_found(spark, sf_dir):

@@ -6,12 +6,13 @@ sample's language fits, the longer the phrases and the fewer of them. The langua
 with the fewest phrases, each weighted by the bits that a position in the sample
 takes, wins.
 
-Texts are parsed in windows of ``WINDOW`` bytes, thousands of them in lockstep.
+Long texts are parsed in windows of ``WINDOW`` letters, thousands of them in lockstep. Each
+window is then parsed again from the state in which the one before it ended, up to where both
+parses begin a phrase at the same letter, so the phrases are those of the whole text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -23,35 +24,32 @@ from pyspark.sql import functions as F
 from wattlake.llm.storage import computed
 from wattlake.llm.words import slices
 
-#: Labelled documents sampled per language, and characters taken from each.
-SAMPLE_DOCS = 64
-SAMPLE_CHARS = 500
+#: Labelled documents learned per language, at most; shorter ones than this are preferred.
+SAMPLE_DOCS = 32
+SHORT_CHARS = 2000
 WINDOW = 256
 LANES = 8192
 UNDETERMINED = "und"
 
 
-def language_samples(docs: DataFrame) -> tuple[tuple[str, str], ...]:
-    """(language, sample text) per value of ``lang``, from rows with a text and a label.
+def language_samples(docs: DataFrame, rows: int = SAMPLE_DOCS) -> tuple[tuple[str, str], ...]:
+    """(language, sample text) per value of ``lang``, from rows with a label and letters.
 
-    The sample is bounded: of the documents of a language, dealt into ``SAMPLE_DOCS``
-    buckets by a hash of their id, each bucket gives the first ``SAMPLE_CHARS``
-    characters of one document.
+    Up to ``rows`` whole texts per language are learned: its documents are dealt into that
+    many buckets by a hash of their id, and each bucket gives one. Texts of up to
+    ``SHORT_CHARS`` characters come first, so that the samples stay small.
     """
     spread = F.xxhash64("doc_id")
+    first = F.struct(F.length("text") > SHORT_CHARS, spread, "text")
     chosen = (
-        docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-        .groupBy("lang", F.pmod(spread, F.lit(SAMPLE_DOCS)).alias("bucket"))
-        .agg(F.min_by("doc_id", spread).alias("doc_id"))
-        .drop("bucket")
+        docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .groupBy("lang", F.pmod(spread, F.lit(rows)).alias("bucket"))
+        .agg(F.min_by("text", first).alias("text"))
     )
-    texts = docs.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    rows = texts.join(chosen, ["doc_id", "lang"]).distinct().orderBy("lang", "doc_id", "text").collect()
-    samples = defaultdict(list)
-    for r in rows:
-        if r.text and any(map(str.isalpha, r.text)):
-            samples[r.lang].append(r.text)
-    return tuple((lang, "\n".join(texts)) for lang, texts in sorted(samples.items()))
+    samples: dict[str, list[str]] = {}
+    for r in chosen.orderBy("lang", "bucket").collect():
+        samples.setdefault(r.lang, []).append(r.text)
+    return tuple((lang, "\n".join(texts)) for lang, texts in samples.items())
 
 
 def identify_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
@@ -111,8 +109,9 @@ def _letters(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[
 def _transitions(text: list[int], codes: int) -> np.ndarray:
     """Transition table of the text's suffix automaton, complete for parsing.
 
-    Entry ``[state, code]`` is the next state. Where the phrase cannot go on it is the
-    complement (~) of the state that the code leads to from the start.
+    Entry ``[state, code]`` is the next state. Where a new phrase begins (from the start, or
+    where the phrase cannot go on) it is the complement (~) of the state that the code leads
+    to from the start.
     """
     step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -141,7 +140,7 @@ def _transitions(text: list[int], codes: int) -> np.ndarray:
         last = new
     table = np.empty((len(step), codes), np.int32)
     table[:] = [~step[0].get(c, 0) for c in range(codes)]
-    for state, after in enumerate(step):
+    for state, after in enumerate(step[1:], 1):
         table[state, list(after)] = list(after.values())
     return table
 
@@ -149,25 +148,81 @@ def _transitions(text: list[int], codes: int) -> np.ndarray:
 def _bits(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, automata: list) -> np.ndarray:
     """Bits that each row's phrases take under each language."""
     coded, offsets = _letters(data, offsets, codes)
+    out = np.zeros((len(offsets) - 1, len(automata)))
+    for k, (table, bits) in enumerate(automata):
+        before = np.concatenate([[0], np.cumsum(phrase_starts(coded, offsets, table))])
+        out[:, k] = np.diff(before[offsets]) * bits
+    return out
+
+
+def phrase_starts(coded: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether a phrase begins at each letter, every row parsed from left to right."""
     windows = -(-np.diff(offsets) // WINDOW)
     row = np.repeat(np.arange(len(windows)), windows)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
     start = offsets[:-1][row] + nth * WINDOW
     size = np.minimum(offsets[1:][row] - start, WINDOW)
+    begins = np.zeros(len(coded), bool)
+    end = _parsed(coded, start, size, table, begins)
+    _joined(coded, start, size, nth > 0, table, begins, end)
+    return begins
+
+
+def _parsed(coded: np.ndarray, start: np.ndarray, size: np.ndarray, table: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Parse every window on its own: marks where phrases begin and returns the last states."""
+    width, flat = table.shape[1], table.ravel()
     order = np.argsort(-size, kind="stable")
-    out = np.zeros((len(windows), len(automata)))
+    end = np.zeros(len(start), np.int32)
     for at in range(0, len(order), LANES):
         lanes = order[at : at + LANES]
         first, sizes = start[lanes], size[lanes]
-        active = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")
-        for k, (table, bits) in enumerate(automata):
-            width, flat = table.shape[1], table.ravel()
-            phrases = np.ones(len(lanes), np.int32)
-            state = np.zeros(len(lanes), np.int32)
-            for t, n in enumerate(active):
-                step = flat[state[:n] * width + coded[first[:n] + t]]
-                ended = step >> 31
-                phrases[:n] -= ended
-                state[:n] = step ^ ended
-            out[:, k] += np.bincount(row[lanes], phrases * bits, len(windows))
-    return out
+        state = np.zeros(len(lanes), np.int32)
+        for t, n in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]), "left")):
+            place = first[:n] + t
+            step = flat[state[:n] * width + coded[place]]
+            begun = step < 0
+            begins[place] = begun
+            state[:n] = np.where(begun, ~step, step)
+        end[lanes] = state
+    return end
+
+
+def _joined(
+    coded: np.ndarray,
+    start: np.ndarray,
+    size: np.ndarray,
+    follows: np.ndarray,
+    table: np.ndarray,
+    begins: np.ndarray,
+    end: np.ndarray,
+) -> None:
+    """Correct ``begins`` to the phrases of whole texts.
+
+    A window that follows another is parsed from that one's last state, until a phrase
+    begins where one began before: from there on nothing changes. Where that never happens
+    the window ends in a new state, and the next one has its turn.
+    """
+    width, flat = table.shape[1], table.ravel()
+    todo = np.flatnonzero(follows)
+    while len(todo):
+        lanes, state, changed = todo, end[todo - 1], []
+        for t in range(WINDOW):
+            over = size[lanes] == t
+            if over.any():
+                ended = lanes[over]
+                changed.append(ended[end[ended] != state[over]])
+                end[ended] = state[over]
+                lanes, state = lanes[~over], state[~over]
+            if not len(lanes):
+                break
+            place = start[lanes] + t
+            step = flat[state * width + coded[place]]
+            begun = step < 0
+            apart = ~(begun & begins[place])
+            begins[place] = begun
+            lanes, state = lanes[apart], np.where(begun, ~step, step)[apart]
+        changed.append(lanes[end[lanes] != state])
+        end[lanes] = state
+        todo = np.concatenate(changed) + 1
+        todo = todo[todo < len(start)]
+        todo = todo[follows[todo]]
