@@ -49,3 +49,18 @@ def test_summary_reads_the_records_once_beside_the_landing_list(spark, sf_dir):
     plan = _plan(daily_summary(current(spark, sf_dir)))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert len(scans) == 2
+
+
+def test_records_are_not_shuffled_to_find_the_current_snapshot(spark, sf_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        df = kq.kpi_by_category(spark, sf_dir)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    final = plan.split("== Initial Plan ==")[0]
+    above, below = final.split("BroadcastHashJoin", 1)
+    assert "SortMergeJoin" not in final and "Exchange hashpartitioning" in above
+    assert "Exchange hashpartitioning" not in below

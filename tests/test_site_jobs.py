@@ -8,7 +8,7 @@ import pytest
 
 from wattlake.operators import warehouse as W
 from wattlake.plans import site_jobs
-from wattlake.plans.jobs import prepare_warehouse
+from wattlake.plans.jobs import daily_run, prepare_warehouse
 from wattlake.plans.landing_queries import HeaderCollisionError
 from wattlake.sources.lake import read_lake
 from wattlake.streaming.ingest import LANDED_SCHEMA, ingest_batch
@@ -91,3 +91,27 @@ def test_streamed_files_of_one_date_add_up(spark, scratch):
     with pytest.raises(HeaderCollisionError):
         land(3, "sud", "a,A\n1,2\n")
     assert sorted((r.source_file, r.surface_declaree) for r in read_lake(spark, lake).collect()) == both
+
+
+def test_a_colliding_file_in_a_new_warehouse_is_reported(spark, small_dir, scratch):
+    # A made-up file whose two headers name the same column, and one outside of any dated folder.
+    root = os.path.join(scratch, "colliding_csv")
+    for name, text in {"run_date=2025-02-01/a.csv": "a,A\n1,2\n", "a.csv": HEADER, "run_date=soon/b.csv": HEADER}.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    where = prepare_warehouse(spark, None, os.path.join(scratch, "colliding_site"))
+    outcomes = site_jobs.run_folders(spark, small_dir, root, where).collect()
+    assert {(str(r.run_date), r.status, r.reason) for r in outcomes} == {
+        ("2025-02-01", "FAILED", "duplicate_column"),
+        ("None", "FAILED", "no_run_date"),
+    }
+
+
+def test_a_repair_and_a_daily_run_share_a_lake(spark, small_dir, scratch):
+    where = prepare_warehouse(spark, small_dir, os.path.join(scratch, "shared_site"))
+    site_jobs.repair_missing_consumption(spark, small_dir, where=where)
+    daily_run(spark, small_dir, where=where)
+    lake = read_lake(spark, where.lake)
+    assert lake.select("date_execution").distinct().count() == 2
+    assert lake.agg({"nombre_declaration": "sum"}).first()[0] > 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.sources.lake import current_snapshot
+from wattlake.sources.lake import DATE, current_snapshot, latest_landings
 from wattlake.sources.tables import read_table
 
 # DuckDB form of "the current snapshot of every date", shared by the SQL tests.
@@ -54,3 +54,10 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current snapshots of every run date of ``consumption_records``."""
     return current_snapshot(records(spark, tables_dir))
+
+
+def current_with_dates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The current snapshots and their run dates; the dates come from the list of landings."""
+    stored = records(spark, tables_dir)
+    latest = latest_landings(stored)
+    return current_snapshot(stored, latest), latest.select(DATE).distinct()

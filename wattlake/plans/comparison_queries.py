@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import comparisons as C
 from wattlake.operators import versions
-from wattlake.plans.common import CURRENT_SQL, current, records
+from wattlake.plans.common import CURRENT_SQL, current, current_with_dates, records
 
 _COMPARABLE_SQL = f"""WITH {CURRENT_SQL},
 u AS (
@@ -79,4 +79,4 @@ def restated_kpis(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-08
 
 def declaration_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The version history of every declaration, from which each snapshot can be rebuilt."""
-    return versions.declaration_versions(current(spark, tables_dir))
+    return versions.declaration_versions(*current_with_dates(spark, tables_dir))

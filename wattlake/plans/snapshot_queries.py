@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import snapshots as snap
 from wattlake.operators.kpi import usable_rows as _usable
-from wattlake.plans.common import CURRENT_SQL, USABLE_SQL, current, records
+from wattlake.plans.common import CURRENT_SQL, USABLE_SQL, current, current_with_dates, records
 from wattlake.sources.lake import require_rows, snapshot_of
 
 
@@ -73,7 +73,7 @@ HAVING max(landed_at) > TIMESTAMPTZ '2025-03-08 00:00:00+00'
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows added, removed and kept between consecutive snapshots (multisets)."""
-    return snap.snapshot_diff(current(spark, tables_dir))
+    return snap.snapshot_diff(*current_with_dates(spark, tables_dir))
 
 
 SNAPSHOT_DIFF_SQL = f"""

@@ -14,6 +14,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.sources.workspace import stored
+
 DATE = "date_execution"
 SOURCE = "source_file"
 LANDED = "landed_at"
@@ -37,6 +39,14 @@ RECORD_COLUMNS = (
 )
 
 
+# Column types of a lake that holds no snapshot yet.
+_LAKE_SCHEMA = (
+    "source_file string, landed_at timestamp, annee_consommation bigint, meta_categorie_activite string, "
+    "categorie_activite string, sous_categorie_activite string, nombre_declaration double, surface_declaree double, "
+    "consommation_declaree double, date_releve string, code_departement string, date_execution date"
+)
+
+
 class MissingSnapshotError(RuntimeError):
     """Raised when a run date has no stored snapshot."""
 
@@ -51,20 +61,23 @@ def landings(records: DataFrame) -> DataFrame:
 
 
 def latest_landings(records: DataFrame) -> DataFrame:
-    """The latest landed_at of every (date, source file)."""
-    return records.groupBy(DATE, SOURCE).agg(F.max(LANDED).alias(LANDED))
+    """The latest landed_at of every (date, source file), from a scan of those three columns.
+
+    The list is stored right away, so that the plans that join it know how small it is.
+    """
+    return stored(records.groupBy(DATE, SOURCE).agg(F.max(LANDED).alias(LANDED)), "latest-landings")
 
 
-def current_snapshot(records: DataFrame) -> DataFrame:
+def current_snapshot(records: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Keep the rows of the latest landing of each (date, source file).
 
-    A left-semi join with the per-file latest landing. The right side has one row
-    per file and date, so adaptive execution turns the join into a broadcast once
-    that side has been measured, and falls back to a skew-split sort-merge join
-    when it is large. No window is used: a window would send a whole file to one
-    task.
+    ``latest`` is what :func:`latest_landings` returns for these records, if it is already
+    at hand. It has one row per file and date and is broadcast while it is small, so the
+    records are filtered where they are read and never shuffled. A list beyond the
+    session's broadcast limit is joined by sorting, with hot files split. No window is
+    used: a window would send a whole file to one task.
     """
-    return records.join(latest_landings(records), list(SNAPSHOT_KEYS), "left_semi")
+    return records.join(latest_landings(records) if latest is None else latest, list(SNAPSHOT_KEYS), "left_semi")
 
 
 def snapshot_of(records: DataFrame, ds: str) -> DataFrame:
@@ -142,14 +155,17 @@ def read_lake(spark: SparkSession, lake_root: str, dates=None) -> DataFrame:
     A date is written at once, so one file of each date tells its columns.
 
     With ``dates``, only those run-date folders are listed and read, so a run's
-    cost does not grow with the age of the lake.
+    cost does not grow with the age of the lake. Where none of them exists the result
+    is empty.
     """
     root = lake_root.rstrip("/")
     parts = [root]
     if dates is not None:
         parts = [f"{root}/{DATE}={d}" for d in sorted(set(dates)) if path_exists(spark, f"{root}/{DATE}={d}")]
-    files = spark.read.option("basePath", root).parquet(*(parts or [root])).inputFiles()
+        if not parts:
+            return spark.createDataFrame([], _LAKE_SCHEMA)
+    files = spark.read.option("basePath", root).parquet(*parts).inputFiles()
     one_per_date = {file.rpartition("/")[0]: unquote(file) for file in files}
     schema = spark.read.options(basePath=root, mergeSchema=True).parquet(*one_per_date.values()).schema
-    df = spark.read.schema(schema).option("basePath", root).parquet(*(parts or [root]))
-    return df.where(F.lit(bool(parts))).withColumn(DATE, F.col(DATE).cast("date"))
+    df = spark.read.schema(schema).option("basePath", root).parquet(*parts)
+    return df.withColumn(DATE, F.col(DATE).cast("date"))

@@ -17,7 +17,9 @@ Each landed file is one row (``file_name``, ``run_date``, ``landed_at``,
    short row are NULL.
 
 Only the cut into records runs in the task holding a file's text (a landed file
-is one value); every step after the explode is a narrow projection.
+is one value); every step after the explode is a narrow projection. Files too large
+for that come already cut into records, as ``csv_folders.read_csv_folders`` returns
+them, and only step 4 is left.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.text import normalize_header_name, null_tokens_to_null, unquote_field
 from wattlake.functions.validity import is_decimal_text, is_integer_text
+from wattlake.sources.workspace import stored
 
 # A quoted section may only open a field; a quote further on is plain text. What
 # follows the closing quote belongs to the field, and a section left open runs to the end.
@@ -69,8 +72,15 @@ def landed_records(landed: DataFrame) -> DataFrame:
 
     Columns: ``file_name``, ``run_date``, ``landed_at``, ``raw_names`` (header
     fields, unquoted), ``names`` (normalised header), ``record_no`` (1-based data
-    record number) and ``fields`` (raw field texts).
+    record number) and ``fields`` (raw field texts). Records cut beforehand keep their own
+    ``record_no``.
     """
+    if "record" in landed.columns:
+        raw = landed.where("is_header").select("file_name", F.transform(split_fields(F.col("record")), unquote_field).alias("raw_names"))
+        headers = stored(raw.withColumn("names", F.transform("raw_names", normalize_header_name)), "headers")
+        return landed.where("NOT is_header").join(headers, "file_name").select(
+            "file_name", "run_date", "landed_at", "raw_names", "names", "record_no", split_fields(F.col("record")).alias("fields")
+        )
     records = F.regexp_extract_all(_clean_text(F.col("content")), F.lit(RECORD_PATTERN), 0)
     with_header = landed.select(
         "file_name",
@@ -126,7 +136,12 @@ def _header(content: Column) -> Column:
 def header_variants(landed: DataFrame) -> DataFrame:
     """The distinct headers per run date: ``run_date`` and normalised ``names``, which are
     empty for a file without a header. Most dates have one or two, however many files."""
-    raw = landed.select("run_date", F.coalesce(_header(F.col("content")), F.array().cast("array<string>")).alias("raw"))
+    if "record" in landed.columns:
+        landed = landed.where("is_header OR record IS NULL")
+        header = F.transform(split_fields(F.col("record")), unquote_field)
+    else:
+        header = _header(F.col("content"))
+    raw = landed.select("run_date", F.coalesce(header, F.array().cast("array<string>")).alias("raw"))
     return raw.select("run_date", F.transform("raw", normalize_header_name).alias("names")).distinct()
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -39,3 +39,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name`` under the shared root."""
     ensure_checkpoint_dir(spark)
     return f"{_shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh work folder and read from there.
+
+    Later plans don't repeat the work before it, and know its size: a join with a small
+    stored table is planned as a broadcast, without shuffling the other side first.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
