@@ -1,10 +1,15 @@
 """Benchmark passages, boilerplate lines and fixity audits."""
 
 import random
+import time
+import tracemalloc
 from collections import defaultdict
+from datetime import date
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from wattlake.llm import decontamination
 from wattlake.llm.boilerplate_lines import without_boilerplate
 from wattlake.llm.decontamination import benchmark_passages, tiled_words
 from wattlake.llm.fixity import archive_records, damaged_records, record_digests
@@ -31,20 +36,38 @@ def greedy_tiling(text, item, match):
         in_item.update(range(j, j + n))
 
 
-def test_tiling_marks_what_brute_force_marks():
+def hashed(words):
+    return np.array(words, np.uint64)
+
+
+def test_tiling_marks_what_brute_force_marks(monkeypatch):
+    monkeypatch.setattr(decontamination, "_mark_beside", lambda *args: None)
     draw = random.Random(2)
-    for _ in range(60):
-        item = draw.sample(range(60), k=30)  # distinct words: ties cannot change the count
+    for k in range(120):
+        item = draw.sample(range(60), k=30) if k % 2 else draw.choices(range(4), k=30)
         parts = [item[i : i + 10] for i in (0, 10, 20)]
         draw.shuffle(parts)
         text = [w if draw.random() < 0.9 else 99 for p in parts for w in p]
-        shared = [
-            (i - j, i)
-            for i in range(len(text) - 2)
-            for j in range(len(item) - 2)
-            if text[i : i + 3] == item[j : j + 3]
-        ]
-        assert tiled_words(shared, 3) == greedy_tiling(text, item, 3)
+        assert tiled_words(hashed(text), hashed(item), 3) == greedy_tiling(text, item, 3)
+
+
+def test_repeated_words_take_little_time_and_memory():
+    item, text = hashed([7] * 1000), hashed([7] * 100_000)
+    tracemalloc.start()
+    began = time.monotonic()
+    assert tiled_words(text, item) == 1000
+    assert tiled_words(text, hashed([7] * 500 + [8] + [7] * 499)) == 999
+    assert tiled_words(hashed([7, 8] * 50_000), hashed([8, 7] * 500)) == 1000
+    assert time.monotonic() - began < 10 and tracemalloc.get_traced_memory()[1] < 50e6
+    tracemalloc.stop()
+
+
+def test_a_benchmark_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 100)
+    items = [(date(2025, 1, 1 + i), " ".join(f"w{i}x{k}" for k in range(8))) for i in range(20)]
+    docs = spark.createDataFrame([(i, f"so {text} then") for i, (_, text) in enumerate(items)], "doc_id long, text string")
+    found = benchmark_passages(docs, spark.createDataFrame(items, "item_id date, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in found} == {(i, day, 8) for i, (day, _) in enumerate(items)}
 
 
 def test_reordered_passages_are_found_and_clean_documents_left(spark, odd_docs, no_docs):

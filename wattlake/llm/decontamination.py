@@ -1,17 +1,17 @@
 """Benchmark passages in documents, by greedy string tiling.
 
-Runs of ``MATCH`` words that a document and a benchmark item share are found by their
-rolling hashes and grown into matches. The longest match is marked first, then the
-longest of what is left, and so on; no word is marked twice. Shorter runs then count too
-where they stand to a marked one as in the item, give or take one word. The share of the
-item's words that end up marked tells whether the document holds the item, in whatever
+A document and a benchmark item are compared where they share a run of ``MATCH`` words. The
+longest run of words that both have is marked first, then the longest of what is left, and so
+on; no word is marked twice. Rolling hashes (running Karp-Rabin) tell whether a run of a given
+length exists, so the longest is found by bisection, however often words repeat. Shorter runs
+then count too where they stand to a marked one as in the item, give or take one word. The share
+of the item's words that end up marked tells whether the document holds the item, in whatever
 order its parts stand there. An item of fewer than ``MATCH`` words is one run.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from functools import lru_cache, reduce
 from typing import NamedTuple
 
@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.storage import mapped
-from wattlake.llm.words import row_words, shingle_hashes, slices
+from wattlake.llm.storage import kept, mapped
+from wattlake.llm.words import RunHashes, row_words, shingle_hashes, slices
 
 MATCH = 5
 COVERAGE = 0.8
@@ -30,12 +30,19 @@ BLOCK_CHARS = 10_000_000
 
 
 class Seeds(NamedTuple):
-    """Every run of ``match`` words of some items, sorted by hash."""
+    """Every run of ``match`` words of some items, once per item, sorted by hash."""
 
     match: int
     hashes: np.ndarray
     items: np.ndarray
-    places: np.ndarray
+
+
+class Items(NamedTuple):
+    """The words of all items in one array, where each begins, and their seeds."""
+
+    words: np.ndarray
+    first: np.ndarray
+    seeds: list[Seeds]
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -48,134 +55,168 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, coverage: float =
     Words are compared without regard to A-Z case. NULL texts hold nothing, and items
     without words are never found. One of fewer than ``MATCH`` words is found where all its
     words stand in a row. Repeated rows on either side are compared
-    each. A benchmark larger than ``BLOCK_CHARS`` is compared in blocks, one scan each.
+    each. A benchmark larger than ``BLOCK_CHARS`` is compared block after block, with one scan
+    of the documents each; only one block is in memory at a time.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").cast("string"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
-    found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_passages(docs, items, sorted(((r.text, r.item_id) for r in rows), key=str), coverage))
+    if blocks == 1:
+        return _passages(docs, items, coverage)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    found = [kept(_passages(docs, items.where(block == k), coverage), "passages") for k in range(blocks)]
     return reduce(DataFrame.unionByName, found)
 
 
-def _passages(docs: DataFrame, items: DataFrame, rows: list, coverage: float) -> DataFrame:
-    texts, ids = tuple(text for text, _ in rows), [i for _, i in rows]
-    kind = items.schema["item_id"].dataType.simpleString()
+def _passages(docs: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
+    table = items.orderBy("text", "item_id").toArrow()
+    texts, ids = tuple(table.column("text").to_pylist()), table.column("item_id").combine_chunks()
 
     def find(batch: pa.RecordBatch) -> dict:
-        parts, runs = _seeds(texts)
+        known = _known(texts)
         owners, items, matched = [], [], []
         for row, data, offsets in slices(batch.column("text")):
             words, first = row_words(data, offsets)
-            for seeds in runs:
-                hashes = shingle_hashes(words, seeds.match)
-                low = np.searchsorted(seeds.hashes, hashes, "left")
-                high = np.searchsorted(seeds.hashes, hashes, "right")
-                hits = np.flatnonzero(high > low)
-                owner = np.searchsorted(first, hits, "right") - 1
-                inside = hits + seeds.match <= first[owner + 1]
-                hits, owner = hits[inside], owner[inside]
-                for a, b in _stretches(owner):
-                    start, end = first[owner[a]], first[owner[a] + 1]
-                    pairs = defaultdict(list)
-                    for at in hits[a:b].tolist():
-                        for seed in range(low[at], high[at]):
-                            place = at - int(start)
-                            pairs[int(seeds.items[seed])].append((place - int(seeds.places[seed]), place))
-                    for item, shared in pairs.items():
-                        marked = tiled_words(shared, seeds.match, words[start:end], parts[item])
-                        if marked >= coverage * len(parts[item]):
-                            owners.append(row + int(owner[a]))
-                            items.append(item)
-                            matched.append(marked)
+            for owner, candidates in _candidates(words, first, known.seeds):
+                text = words[first[owner] : first[owner + 1]]
+                for item in _possible(text, candidates, known, coverage):
+                    part = known.words[known.first[item] : known.first[item + 1]]
+                    marked = tiled_words(text, part)
+                    if marked >= coverage * len(part):
+                        owners.append(row + owner)
+                        items.append(item)
+                        matched.append(marked)
+        found = np.array(items, np.int64)
         return {
             "doc_id": batch.column("doc_id").take(pa.array(owners, pa.int64())),
-            "item_id": pa.array([ids[i] for i in items]).cast(item_type(kind)),
+            "item_id": ids.take(pa.array(found)),
             "matched_words": pa.array(matched, pa.int64()),
-            "coverage": np.array(matched, float) / np.array([len(parts[i]) for i in items], float),
+            "coverage": np.array(matched, float) / np.diff(known.first)[found],
         }
 
-    def item_type(kind: str) -> pa.DataType:
-        return {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
-
+    kind = items.schema["item_id"].dataType.simpleString()
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return mapped(rows, find, f"doc_id long, item_id {kind}, matched_words long, coverage double")
 
 
 @lru_cache(maxsize=2)
-def _seeds(texts: tuple[str, ...]) -> tuple[list[np.ndarray], list[Seeds]]:
-    """The words of every item, and the seeds of all items by the length of their runs."""
-    parts: list[np.ndarray] = []
+def _known(texts: tuple[str, ...]) -> Items:
+    parts = [np.zeros(0, np.uint64)]
     for _, data, offsets in slices(pa.array(texts, pa.large_string())):
         words, first = row_words(data, offsets)
         parts += [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-    by_match = defaultdict(list)
+    parts = parts[1:] or parts
+    by_match: dict[int, list] = {}
     for item, words in enumerate(parts):
         if len(words):
             match = min(MATCH, len(words))
-            hashes = shingle_hashes(words, match)
-            by_match[match].append((hashes, np.full(len(hashes), item), np.arange(len(hashes))))
-    runs = []
+            hashes = np.unique(shingle_hashes(words, match))
+            by_match.setdefault(match, []).append((hashes, np.full(len(hashes), item)))
+    seeds = []
     for match, found in by_match.items():
-        hashes, items, places = (np.concatenate(x) for x in zip(*found, strict=True))
+        hashes, items = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(hashes, kind="stable")
-        runs.append(Seeds(match, hashes[order], items[order], places[order]))
-    return parts, runs
-
-
-def _stretches(values: np.ndarray) -> list[tuple[int, int]]:
-    """Bounds of the runs of equal values."""
-    cuts = np.flatnonzero(np.diff(values)) + 1
-    return list(zip([0, *cuts], [*cuts, len(values)], strict=True)) if len(values) else []
-
-
-def tiled_words(
-    shared: list[tuple[int, int]], match: int, text: np.ndarray | None = None, item: np.ndarray | None = None
-) -> int:
-    """Words marked by greedy tiling.
-
-    ``shared`` has a pair for every run of ``match`` words that both texts have: how far
-    the text's place lies behind the item's, and the place in the text. With the words of
-    both, shorter runs count as well where they lie as far behind as a marked run, or one
-    word more or less, as after a changed, added or missing word.
-    """
-    in_text: set[int] = set()
-    in_item: set[int] = set()
-    shifts = _tile(shared, match, in_text, in_item)
-    if text is not None and item is not None and len(in_item) < len(item):
-        beside = []
-        for shift in {s + k for s in shifts for k in (-1, 0, 1)}:
-            a, b = max(0, shift), min(len(text), len(item) + shift)
-            if a < b:
-                equal = np.flatnonzero(text[a:b] == item[a - shift : b - shift]) + a
-                beside += [(shift, at) for at in equal.tolist()]
-        _tile(beside, 1, in_text, in_item)
-    return len(in_item)
-
-
-def _tile(shared: list[tuple[int, int]], match: int, in_text: set[int], in_item: set[int]) -> set[int]:
-    """Mark the longest runs first, in both sets of places; returns how far they lie behind."""
-    matches, shifts, shared = [], set(), sorted(set(shared))
-    for k, (shift, at) in enumerate(shared):
-        if k and shared[k - 1] == (shift, at - 1):
-            matches[-1][0] -= 1
-        else:
-            matches.append([-match, at, shift])
-    heapq.heapify(matches)
-    while matches:
-        length, at, shift = heapq.heappop(matches)
-        free = [p not in in_text and p - shift not in in_item for p in range(at, at - length)]
-        if all(free):
-            in_text.update(range(at, at - length))
-            in_item.update(range(at - shift, at - length - shift))
-            shifts.add(shift)
-            continue
-        start = 0
-        for k in range(len(free) + 1):  # what is left of a match goes back in line
-            if k == len(free) or not free[k]:
-                if k - start >= match:
-                    heapq.heappush(matches, [start - k, at + start, shift])
-                start = k + 1
-    return shifts
+        seeds.append(Seeds(match, hashes[order], items[order]))
+    return Items(np.concatenate(parts), np.cumsum([0, *map(len, parts)]), seeds)
+
+
+def _candidates(words: np.ndarray, first: np.ndarray, seeds: list[Seeds]) -> list[tuple[int, np.ndarray]]:
+    """Rows with the items that they share a seed with."""
+    rows, items = [], []
+    for match, hashes, owners in seeds:
+        runs = shingle_hashes(words, match)
+        low, high = np.searchsorted(hashes, runs, "left"), np.searchsorted(hashes, runs, "right")
+        hits = np.flatnonzero(high > low)
+        row = np.searchsorted(first, hits, "right") - 1
+        inside = hits + match <= first[row + 1]
+        # A run that a row repeats is looked up once.
+        lookups = np.unique(np.stack([row[inside], low[hits[inside]], high[hits[inside]]]), axis=1)
+        for r, a, b in lookups.T.tolist():
+            rows.append(np.full(b - a, r))
+            items.append(owners[a:b])
+    if not rows:
+        return []
+    pairs = np.unique(np.stack([np.concatenate(rows), np.concatenate(items)]), axis=1)
+    cuts = np.flatnonzero(np.diff(pairs[0])) + 1
+    return [(int(part[0, 0]), part[1]) for part in np.split(pairs, cuts, axis=1)]
+
+
+def _possible(text: np.ndarray, candidates: np.ndarray, known: Items, coverage: float) -> list[int]:
+    """The items of which the text has enough words at all, in whatever order."""
+    sizes = np.diff(known.first)[candidates]
+    starts = np.cumsum(sizes) - sizes
+    places = np.arange(sizes.sum()) + np.repeat(known.first[candidates] - starts, sizes)
+    there = np.add.reduceat(np.isin(known.words[places], text), starts)
+    return candidates[there >= coverage * sizes].tolist()
+
+
+def tiled_words(text: np.ndarray, item: np.ndarray, match: int = MATCH) -> int:
+    """Words of ``item`` marked by greedy tiling, both given as word hashes."""
+    match = min(match, len(item))
+    # Only words that both have can be marked.
+    free_text, free_item = np.isin(text, item), np.isin(item, text)
+    in_text, in_item = RunHashes(text), RunHashes(item)
+    shifts, longest = set(), len(item)
+
+    def common(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of free runs of ``size`` words that both have, and the item's hashes there."""
+        a, b = _free_runs(free_text, size), _free_runs(free_item, size)
+        left, right = in_text.of(a, size), in_item.of(b, size)
+        return a[np.isin(left, right)], b, right
+
+    while longest >= match:
+        low, high = match - 1, longest
+        while low < high:  # the longest run that both have
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if len(common(middle)[0]) else (low, middle - 1)
+        longest = low
+        if longest < match:
+            break
+        places, starts, hashes = common(longest)
+        for at in places.tolist():
+            if not len(starts):
+                break
+            if not free_text[at : at + longest].all():
+                continue
+            same = starts[hashes == in_text.of(np.array([at]), longest)]
+            if len(same):
+                start = int(same[0])
+                free_text[at : at + longest] = free_item[start : start + longest] = False
+                shifts.add(at - start)
+                apart = np.abs(starts - start) >= longest
+                starts, hashes = starts[apart], hashes[apart]
+        longest -= 1
+    if shifts and free_item.any():
+        _mark_beside(text, item, {s + k for s in shifts for k in (-1, 0, 1)}, free_text, free_item)
+    marked = np.isin(item, text) & ~free_item
+    return int(marked.sum())
+
+
+def _free_runs(free: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` free words in a row begin."""
+    upto = np.concatenate([[0], np.cumsum(free)])
+    return np.flatnonzero(upto[size:] - upto[:-size] == size) if size <= len(free) else np.zeros(0, np.int64)
+
+
+def _mark_beside(text: np.ndarray, item: np.ndarray, shifts: set[int], free_text: np.ndarray, free_item: np.ndarray) -> None:
+    """Mark runs of any length that lie ``shifts`` words further on in the text, longest first."""
+
+    def add(start: int, end: int, shift: int) -> None:
+        """Queue the free runs between two places of the text."""
+        both = free_text[start:end] & free_item[start - shift : end - shift] & (text[start:end] == item[start - shift : end - shift])
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], both, [False]])))
+        for a, b in edges.reshape(-1, 2).tolist():
+            heapq.heappush(runs, (a - b, start + a, shift))
+
+    runs: list[tuple[int, int, int]] = []
+    for shift in shifts:
+        start, end = max(0, shift), min(len(text), len(item) + shift)
+        if start < end:
+            add(start, end, shift)
+    while runs:
+        size, at, shift = heapq.heappop(runs)
+        there, here = slice(at, at - size), slice(at - shift, at - size - shift)
+        if free_text[there].all() and free_item[here].all():
+            free_text[there] = free_item[here] = False
+        else:  # what is left of it goes back in line
+            add(at, at - size, shift)

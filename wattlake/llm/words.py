@@ -92,6 +92,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+class RunHashes:
+    """Hashes of runs of words of any length, from one running sum."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        up, self._down = _powers.upto(len(words) + 1)
+        self._total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words) * up[: len(words)], dtype=np.uint64)])
+
+    def of(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """The hash of the ``size`` words from each of ``starts``."""
+        return mix((self._total[starts + size] - self._total[starts]) * self._down[starts])
+
+
 def row_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each row the index of its first word."""
     starts, ends = word_spans(data, offsets)
