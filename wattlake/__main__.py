@@ -22,6 +22,7 @@ from wattlake.session import build_session
 
 def _query_functions():
     from wattlake.plans import (
+        change_queries,
         comparison_queries,
         history_queries,
         jobs,
@@ -43,6 +44,7 @@ def _query_functions():
         warehouse_queries,
         landing_queries,
         stats_queries,
+        change_queries,
         comparison_queries,
         site_jobs,
         jobs,

@@ -23,7 +23,8 @@ SKETCH_ACCURACY = 10_000
 MEDIAN_BRACKET = (0.499, 0.501)
 
 
-def _comparable(snapshots: DataFrame) -> DataFrame:
+def comparable_rows(snapshots: DataFrame) -> DataFrame:
+    """Usable rows with finite amounts and a category."""
     finite = (F.col(SURFACE) < float("inf")) & (F.col(CONSUMPTION) < float("inf"))
     return usable_rows(snapshots).where(finite & F.col(CATEGORY).isNotNull())
 
@@ -39,7 +40,7 @@ def _sums(rows: DataFrame, *groups: str) -> DataFrame:
 def department_efficiency(snapshots: DataFrame) -> DataFrame:
     """Each department's consumption against what its areas would use at the intensity
     that each activity has over all departments of the snapshot."""
-    sums = _sums(_comparable(snapshots), DATE, DEPARTMENT, CATEGORY)
+    sums = _sums(comparable_rows(snapshots), DATE, DEPARTMENT, CATEGORY)
     activity = Window.partitionBy(DATE, CATEGORY)
     intensity = F.sum("consumption").over(activity) / F.sum("area").over(activity)
     per_department = (
@@ -62,7 +63,7 @@ def intensity_drivers(snapshots: DataFrame) -> DataFrame:
     (efficiency) and its change in share at its mean intensity (mix). New and vanished
     categories count as mix. Years whose preceding year has no usable row are left out.
     """
-    sums = _sums(_comparable(snapshots).where(F.col(YEAR).isNotNull()), DATE, YEAR, CATEGORY)
+    sums = _sums(comparable_rows(snapshots).where(F.col(YEAR).isNotNull()), DATE, YEAR, CATEGORY)
     # Each sum counts as "now" in its own year and as "before" in the next one.
     roles = F.array(
         F.struct(F.col(YEAR), F.col("area").alias("a1"), F.col("consumption").alias("c1"), _none("a0"), _none("c0")),
@@ -135,7 +136,7 @@ def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def savings_potential(snapshots: DataFrame) -> DataFrame:
     """Energy saved per category if buildings above its median intensity came down to it."""
-    rows = _comparable(snapshots).select(
+    rows = comparable_rows(snapshots).select(
         DATE, CATEGORY, SURFACE, CONSUMPTION, (F.col(CONSUMPTION) / F.col(SURFACE)).alias("row_intensity")
     )
     medians = exact_medians(rows.select(DATE, CATEGORY, "row_intensity"), [DATE, CATEGORY], "row_intensity")

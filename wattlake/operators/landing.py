@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.text import null_tokens_to_null, unquote_field
 from wattlake.functions.validity import is_boolean_text, is_decimal_text, is_integer_text
 from wattlake.sources.landed_csv import MEASURE_COLUMNS, header_fields, landed_records
+from wattlake.sources.lake import DATE, LANDED, SOURCE
 
 
 def normalized_headers(landed: DataFrame) -> DataFrame:
@@ -97,3 +98,17 @@ def missing_required(landed: DataFrame, required) -> DataFrame:
     )
     names = header_fields(landed).select("file_name", F.col("name").alias("column_name")).distinct()
     return wanted.join(names, ["file_name", "column_name"], "left_anti").select("file_name", "run_date", "column_name")
+
+
+def merged_deliveries(rows: DataFrame) -> DataFrame:
+    """Rows of several files of a run date, each as often as the file that has it most often.
+
+    The first file by name that holds a row gives it its source.
+    """
+    data = [c for c in rows.columns if c not in (DATE, SOURCE, LANDED)]
+    per_file = rows.groupBy(DATE, *data, SOURCE, LANDED).agg(F.count("*").alias("copies"))
+    merged = per_file.groupBy(DATE, *data).agg(
+        F.min(F.struct(SOURCE, LANDED)).alias("file"), F.max("copies").alias("copies")
+    )
+    repeated = F.explode(F.array_repeat(F.col("file"), F.col("copies").cast("int"))).alias("file")
+    return merged.select(DATE, *data, repeated).select(DATE, "file.*", *data)

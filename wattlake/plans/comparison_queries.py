@@ -8,7 +8,7 @@ from wattlake.operators import comparisons as C
 from wattlake.operators import versions
 from wattlake.plans.common import CURRENT_SQL, current, current_with_dates, records
 
-_COMPARABLE_SQL = f"""WITH {CURRENT_SQL},
+COMPARABLE_SQL = f"""WITH {CURRENT_SQL},
 u AS (
   SELECT *, consommation_declaree / surface_declaree AS i FROM cur
   WHERE surface_declaree > 0 AND isfinite(surface_declaree) AND consommation_declaree >= 0
@@ -21,7 +21,7 @@ def department_efficiency_index(spark: SparkSession, tables_dir: str) -> DataFra
     return C.department_efficiency(current(spark, tables_dir))
 
 
-DEPARTMENT_EFFICIENCY_INDEX_SQL = f"""{_COMPARABLE_SQL},
+DEPARTMENT_EFFICIENCY_INDEX_SQL = f"""{COMPARABLE_SQL},
 k AS (SELECT date_execution, categorie_activite, sum(consommation_declaree) / sum(surface_declaree) AS ki
       FROM u GROUP BY ALL)
 SELECT date_execution, code_departement, count(*) AS usable_rows, sum(consommation_declaree) AS actual_kwh,
@@ -36,7 +36,7 @@ def intensity_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.intensity_drivers(current(spark, tables_dir))
 
 
-INTENSITY_CHANGE_DRIVERS_SQL = f"""{_COMPARABLE_SQL},
+INTENSITY_CHANGE_DRIVERS_SQL = f"""{COMPARABLE_SQL},
 y AS (SELECT date_execution, annee_consommation AS y, sum(surface_declaree) AS a,
              sum(consommation_declaree) / sum(surface_declaree) AS i
       FROM u WHERE annee_consommation IS NOT NULL GROUP BY ALL),
@@ -63,7 +63,7 @@ def savings_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.savings_potential(current(spark, tables_dir))
 
 
-SAVINGS_POTENTIAL_SQL = f"""{_COMPARABLE_SQL},
+SAVINGS_POTENTIAL_SQL = f"""{COMPARABLE_SQL},
 m AS (SELECT date_execution, categorie_activite, median(i) AS median_intensity FROM u GROUP BY ALL)
 SELECT date_execution, categorie_activite, count(*) AS usable_rows, median_intensity,
        sum(consommation_declaree) AS total_consumption,

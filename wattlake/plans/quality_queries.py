@@ -139,7 +139,8 @@ def dq_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.rule_failures(current(spark, tables_dir), Q.DEFAULT_RULES)
 
 
-def _alerts_sql() -> str:
+def alert_counts_sql() -> str:
+    """SQL of the failing rows per snapshot, rule and column, zeros included."""
     parts = []
     for c in Q.CRITICAL_COLUMNS:
         miss = f"{c} IS NULL" + (f" OR isnan({c})" if c in ("surface_declaree", "consommation_declaree") else "")
@@ -148,17 +149,16 @@ def _alerts_sql() -> str:
         ok = f"coalesce({c} >= 0" + (f" AND NOT isnan({c})" if c != "nombre_declaration" else "") + ", false)"
         parts.append(f"SELECT date_execution, 'non_negative', '{c}', count_if(NOT {ok}) FROM cur GROUP BY 1")
     parts.append(f"SELECT date_execution, 'unique', '*', count_if(NOT u) FROM (SELECT date_execution, {_UNIQUE} AS u FROM cur) GROUP BY 1")
-    union = "\nUNION ALL ".join(parts)
-    return f"""WITH {CURRENT_SQL},
+    return "\nUNION ALL ".join(parts)
+
+
+DQ_ALERTS_SQL = f"""WITH {CURRENT_SQL},
 t AS (SELECT date_execution, count(*) AS total FROM cur GROUP BY 1),
-a AS ({union})
+a AS ({alert_counts_sql()})
 SELECT a.date_execution, rule, column_name, n::BIGINT AS failing_rows, n / total AS share
 FROM a JOIN t USING (date_execution) WHERE n > 0"""
 
 
-DQ_ALERTS_SQL = _alerts_sql()
-
-
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write valid and invalid rows apart and return the quarantined ones with reasons.
 

@@ -161,6 +161,23 @@ def header_fields(landed: DataFrame) -> DataFrame:
     )
 
 
+def with_renamed_headers(landed: DataFrame, names: DataFrame) -> DataFrame:
+    """Landed files (as whole texts) whose header fields carry new names.
+
+    ``names`` has a row per ``file_name`` with ``renamed``, a map from normalised to new names.
+    """
+    text = _clean_text(F.col("content"))
+    first = F.regexp_extract(text, RECORD_PATTERN, 0)
+
+    def renamed(field: Column) -> Column:
+        return F.coalesce(F.try_element_at("renamed", normalize_header_name(unquote_field(field))), field)
+
+    header = F.array_join(F.transform(split_fields(first), renamed), ",")
+    rest = F.substr(text, F.position(first, text) + F.length(first))
+    content = F.when(F.col("renamed").isNotNull(), F.concat(header, rest)).otherwise(F.col("content"))
+    return landed.join(names, "file_name", "left").select("file_name", "run_date", "landed_at", content.alias("content"))
+
+
 def field_text(name: str) -> Column:
     """The null-token-handled text of column ``name`` in a record row, or NULL."""
     pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
