@@ -4,9 +4,11 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wattlake.llm import near_duplicates as method
 from wattlake.llm.components import connected_components
 from wattlake.llm.exact_duplicates import exact_duplicates
 from wattlake.llm.near_duplicates import near_duplicates
@@ -60,8 +62,10 @@ def components(sets, linked):
     return least
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
-def test_near_copies_match_brute_force(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 85, 512), (5, 80, 4), (2, 40, 512)])
+def test_near_copies_match_brute_force(spark, monkeypatch, words, percent, block):
+    monkeypatch.setattr(method, "BLOCK_ROWS", block)
+    monkeypatch.setattr(method, "REPRESENTATIVES", 2)
     draw = random.Random(words)
     vocabulary = [f"w{i}" for i in range(400)]
     texts = []
@@ -83,6 +87,29 @@ def test_near_copies_match_brute_force(spark, words, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_sketches_estimate_from_the_smallest_values_of_the_union():
+    draw = np.random.default_rng(4)
+    sets = []
+    for _ in range(12):
+        base = draw.integers(0, 2**32, 150)
+        sets += [np.unique(np.where(draw.random(150) < odds, draw.integers(0, 2**32, 150), base)) for odds in (0, 0.1, 0.25, 0.5)]
+    sets += [np.arange(3), np.arange(4), np.zeros(0, int)]
+    sketches = [s[: method.SKETCH].astype(np.uint32) for s in sets]
+    found = method._similar_sketches(sketches, 0.55)
+    for i, a in enumerate(sketches):
+        for j, b in enumerate(sketches):
+            union = np.union1d(a, b)[: method.SKETCH]
+            if i != j and len(union):
+                assert found[i, j] == ((np.isin(union, a) & np.isin(union, b)).sum() >= 0.55 * len(union))
+
+
+def test_more_values_are_indexed_for_lower_thresholds():
+    draw = np.random.default_rng(9)
+    for similarity in (0.3, 0.5, 0.8):
+        common = draw.random((20_000, method.indexed_values(similarity))) < similarity
+        assert (~(common[:, 1:] & common[:, :-1]).any(axis=1)).mean() < 10 * method.MISSED
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     found = near_duplicates(odd_docs, words=3, similarity=0.85).collect()
     by_id = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found}

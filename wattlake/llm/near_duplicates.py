@@ -4,17 +4,19 @@ One hash function orders the shingles of all documents. A document's sketch is i
 ``SKETCH`` smallest shingle hashes.
 
 1. Documents with the same shingle set form a class; one document stands for it.
-2. Inverted lists: every run of two neighbouring values among the ``INDEXED``
-   smallest of a sketch is a list key, together with the document's size class.
-   Sets as similar as asked share such a run unless the hash order puts a difference
-   next to every shared value (odds below 1 in 10,000 at 0.8, 1 in a million at 0.85).
-3. Within a list, the overlap of two sketches estimates their similarity; pairs
-   clearly below the threshold (five standard errors) fall away. What hangs together
-   by the others is a cluster.
+2. Inverted lists: every run of two neighbouring values among the smallest of a sketch is a
+   list key, together with the document's size class. Sets as similar as asked share such a
+   run unless the hash order puts a difference next to every shared value; as many values
+   are used as make the odds of that less than ``MISSED``.
+3. Within a list, the smallest values of the union of two sketches estimate their
+   similarity; pairs clearly below the threshold (five standard errors) fall away. What
+   hangs together by the others is a cluster.
 4. Within a cluster, exact Jaccard similarities of the full sets decide the links.
 
-Long lists and clusters are cut into blocks and every pair of blocks is its own task
-group, so a group of any size is compared completely without one task holding it.
+A long list or large cluster is cut into blocks. Each block is compared with itself and with a
+few members that stand for the whole group, which unites most of it. Only members that are
+still apart from the largest part are then compared with all others. So no task holds a large
+group, its texts are sent a bounded number of times, and no link that matters is missed.
 Tasks return a spanning star per connected part, never all pairs.
 """
 
@@ -24,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.components import connected_components
@@ -32,11 +34,14 @@ from wattlake.llm.storage import kept, map_batches, mapped, whole_groups
 from wattlake.llm.words import mix, shingle_hashes, shingle_sets
 
 SKETCH = 64
-INDEXED = 20
+#: Odds that two sets right at the threshold share no list.
+MISSED = 0.0001
 #: Members of a list or cluster that one block holds at most, on average.
 BLOCK_ROWS = 512
 #: Shingles of a cluster that one block holds at most, on average.
 BLOCK_SHINGLES = 1_000_000
+#: Members of a large group that every block is compared with, on average.
+REPRESENTATIVES = 16
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -82,7 +87,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
 
 def _sketches(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    band = -np.log(similarity)
+    band, values = -np.log(similarity), max(20, indexed_values(similarity))
 
     def sketch(batch: pa.RecordBatch) -> dict:
         sizes, a, b, sketches, keys = [], [], [], [], []
@@ -92,7 +97,7 @@ def _sketches(docs: DataFrame, words: int, similarity: float) -> DataFrame:
                 a.append(int(s.sum(dtype=np.uint64).view(np.int64)))
                 b.append(int(np.bitwise_xor.reduce(mix(s + np.uint64(1)), initial=0).view(np.int64)))
                 sketches.append((s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
-                keys.append(_list_keys(s, band))
+                keys.append(_list_keys(s, band, values))
         return {
             "doc_id": batch.column("doc_id"),
             "n_shingles": pa.array(sizes, pa.int64()),
@@ -106,12 +111,25 @@ def _sketches(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     return mapped(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), sketch, schema)
 
 
-def _list_keys(shingles: np.ndarray, band: float) -> np.ndarray:
+def indexed_values(similarity: float) -> int:
+    """How many of its smallest values a set needs in the lists.
+
+    In hash order, each value of two sets' union is in both with odds of ``similarity``, and
+    two such values in a row are a common key. ``none`` and ``one`` are the odds that no key
+    has come up yet after a value of one set, and after one of both.
+    """
+    none, one, values = 1.0, 0.0, 0
+    while none + one > MISSED:
+        none, one, values = (none + one) * (1 - similarity), none * similarity, values + 1
+    return values
+
+
+def _list_keys(shingles: np.ndarray, band: float, values: int) -> np.ndarray:
     """Hashes of neighbouring retained values, once for the set's own size class and
     once for the next: sets of sizes within the similarity then share a class."""
     if not len(shingles):
         return np.zeros(0, np.int64)
-    runs = shingle_hashes(shingles[:INDEXED], 2) if len(shingles) > 1 else shingles
+    runs = shingle_hashes(shingles[:values], 2) if len(shingles) > 1 else shingles
     size = int(np.log(len(shingles)) / band)
     return np.unique(np.concatenate([mix(runs + np.uint64(size + k)) for k in (0, 1)])).view(np.int64)
 
@@ -120,35 +138,50 @@ def _sketch_links(classes: DataFrame, similarity: float) -> DataFrame:
     """Links that hold together what the sketches can't tell apart."""
     entries = classes.select("node", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-    rows = (
-        entries.join(shared, "key")
-        .withColumn("blocks", blocks)
-        .join(classes.select("node", "n_shingles", "sketch"), "node")
-    )
-    error = np.sqrt(similarity * (1 - similarity) / SKETCH)
-    least = similarity - 5 * error
+    lists = kept(shared.select("key", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks")), "lists")
+    rows = entries.join(lists, "key").join(classes.select("node", "sketch"), "node")
+    least = similarity - 5 * np.sqrt(similarity * (1 - similarity) / SKETCH)
 
     def similar(group: dict) -> np.ndarray:
-        sets = [np.frombuffer(s, np.uint32) for s in group["sketch"]]
-        size = np.minimum(group["n_shingles"], SKETCH)
-        return _overlaps(sets) >= least * np.maximum.outer(size, size)
+        return _similar_sketches([np.frombuffer(s, np.uint32) for s in group["sketch"]], least)
 
-    return _block_links(rows, "key", similar, ["n_shingles", "sketch"])
+    return _group_links(rows, lists, similar, ["sketch"])
+
+
+def _similar_sketches(sketches: list[np.ndarray], least: float) -> np.ndarray:
+    """Pairs whose estimated similarity is at least ``least``.
+
+    The estimate is the share of common values among the ``SKETCH`` smallest of the union.
+    """
+    both = _overlaps(sketches)
+    size = np.array([len(s) for s in sketches])
+    union = np.add.outer(size, size) - both
+    smallest = np.minimum(union, SKETCH)
+    # The values that fall away may all be common ones, or none of them.
+    similar = both - (union - smallest) >= least * smallest
+    i, j = np.nonzero(np.triu(~similar & (both >= least * smallest), 1))
+    padded = np.full((len(sketches), SKETCH), 2**32, np.int64)
+    for row, sketch in zip(padded, sketches, strict=True):
+        row[: len(sketch)] = sketch
+    for at in range(0, len(i), 10_000):
+        a, b = i[at : at + 10_000], j[at : at + 10_000]
+        merged = np.sort(np.concatenate([padded[a], padded[b]], axis=1), axis=1)
+        twice = (merged[:, 1:] == merged[:, :-1]) & (merged[:, 1:] < 2**32)
+        place = np.arange(1, merged.shape[1]) - np.cumsum(twice, axis=1)
+        common = (twice & (place < smallest[a, b][:, None])).sum(axis=1)
+        similar[a, b] = similar[b, a] = common >= least * smallest[a, b]
+    return similar
 
 
 def _exact_links(
     clusters: DataFrame, classes: DataFrame, docs: DataFrame, words: int, similarity: float
 ) -> DataFrame:
     """Links between documents of a cluster whose full sets are similar enough."""
-    members = clusters.join(classes.select("node", "n_shingles"), "node")
-    sizes = members.groupBy("component").agg(
-        F.greatest(
-            F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
-        ).cast("int").alias("blocks")
-    )
+    members = clusters.select("node", F.col("component").alias("key")).join(classes.select("node", "n_shingles"), "node")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = kept(members.groupBy("key").agg(blocks.alias("blocks")), "cluster-sizes")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    rows = members.join(sizes, "component").join(texts, "node")
+    rows = members.join(sizes, "key").join(texts, "node")
     percent = round(similarity * 100)
 
     def similar(group: dict) -> np.ndarray:
@@ -157,18 +190,51 @@ def _exact_links(
         size = np.array([len(s) for s in sets])
         return 100 * both >= percent * (np.add.outer(size, size) - both)
 
-    return _block_links(rows, "component", similar, ["text"])
+    return _group_links(rows, sizes, similar, ["text"])
 
 
-def _block_links(
-    rows: DataFrame, key: str, similar: Callable[[dict], np.ndarray], columns: list[str]
+def _group_links(
+    rows: DataFrame, groups: DataFrame, similar: Callable[[dict], np.ndarray], columns: list[str]
 ) -> DataFrame:
-    """Links (u, v) within every group ``key``, compared block by block.
+    """Links (u, v) that hold together what is similar within each group.
 
-    ``similar`` gets a group's columns and returns the matrix of linked pairs.
+    ``rows`` has ``key``, ``node``, ``blocks`` and ``columns``, ``groups`` each key with its
+    ``blocks``. ``similar`` gets the columns of some rows and returns the matrix of similar pairs.
     """
-    rows = _with_block_pairs(rows).select(F.col(key).alias("key"), "p", "q", "node", *columns)
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    own = rows.withColumn("p", F.lit(0)).withColumn("q", block)
+    stands_for_all = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * F.lit(BLOCK_ROWS // REPRESENTATIVES or 1)) == 0
+    sent = (
+        rows.where((F.col("blocks") > 1) & stands_for_all)
+        .withColumn("p", F.lit(0))
+        .withColumn("q", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where(F.col("q") != block)
+    )
+    links = kept(_compared(own.unionByName(sent), similar, columns), "first-links")
+    large = groups.where("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    parts = kept(connected_components(links), "parts")
+    part = F.coalesce("component", "node")
+    members = rows.join(large.select("key"), "key", "left_semi").join(parts, "node", "left").withColumn("part", part)
+    sizes = members.groupBy("key", "part").agg(F.count("*").alias("members")).groupBy("key")
+    apart = F.sum("members") - F.max("members")
+    main = sizes.agg(F.max_by("part", "members").alias("main"), F.ceil(apart / BLOCK_ROWS).cast("int").alias("turns"))
+    members = members.drop("component").join(kept(main.where("turns > 0"), "groups-in-parts"), "key")
+    outside = (
+        members.where("part <> main")
+        .withColumn("p", F.pmod(F.xxhash64("node", F.lit(2)), F.col("turns")).cast("int"))
+        .withColumn("q", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    )
+    everyone = members.withColumn("p", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))).withColumn("q", block)
+    return links.unionByName(_compared(outside.unionByName(everyone), similar, columns))
+
+
+def _compared(rows: DataFrame, similar: Callable[[dict], np.ndarray], columns: list[str]) -> DataFrame:
+    """A spanning star of links for each connected part of the rows with equal key, p and q."""
     keys = ["key", "p", "q"]
+    rows = rows.select(*keys, "node", *columns)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys):
@@ -179,7 +245,7 @@ def _block_links(
             for a, b in zip([0, *edges], [*edges, len(nodes)], strict=True):
                 if b - a > 1:
                     part = table.slice(a, b - a)
-                    least = _least_linked(similar({c: _values(part.column(c)) for c in columns}), nodes[a:b])
+                    least = _least_linked(similar({c: part.column(c).to_pylist() for c in columns}), nodes[a:b])
                     moved = least != nodes[a:b]
                     u.append(nodes[a:b][moved])
                     v.append(least[moved])
@@ -189,22 +255,6 @@ def _block_links(
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), link, "u long, v long")
 
 
-def _values(column: pa.ChunkedArray):
-    return column.to_numpy() if pa.types.is_integer(column.type) else column.to_pylist()
-
-
-def _with_block_pairs(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every pair of blocks that its own block is part of."""
-    block: Column = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (
-        rows.withColumn("block", block)
-        .select("*", other)
-        .withColumn("p", F.least("block", "other"))
-        .withColumn("q", F.greatest("block", "other"))
-    )
-
-
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all pairs of sets, in one matrix.
 
