@@ -43,3 +43,26 @@ def test_words_that_fit_several_languages_stay(spark):
     rows = [(0, "the a", "en"), (1, "der a", "de"), (2, "les a", "fr"), (3, "A.", None), (4, "12 !", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in stages.in_known_language(spark, docs, "").collect()) == [0, 1, 2, 3]
+
+
+def test_all_stages_with_clashing_columns_long_and_missing_texts(spark, tables):
+    long = " ".join(f"mot{i * 7919 % 5003}" for i in range(20_000))
+    rows = [(1, TEXT + " and more of it", "en"), (2, "some words here", "en"), (2, "some  words here", "en"), (3, long, "fr"), (4, None, None), (None, "", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    clashing = docs.selectExpr("*", "1 AS _row", "2 AS docs", "'x' AS sequence_id", "true AS kept", "'y' AS row", "0 AS language")
+    for table in (clashing, clashing.limit(0)):
+        kept = table
+        for name, stage in stages.STAGES[:-1]:
+            kept = stage(spark, kept, tables)
+            path = f"{tables}/{name}-{table.isEmpty()}"
+            kept.write.parquet(path)
+            kept = spark.read.parquet(path)
+            assert kept.columns[: len(clashing.columns)] == clashing.columns
+        packed = stages.STAGES[-1][1](spark, kept, tables).collect()
+        assert {r.doc_id for r in packed} == (set() if table.isEmpty() else {2, 3})
+        assert sum(r.doc_id == 2 for r in packed) == (not table.isEmpty())
+
+
+def test_run_writes_every_stage(spark, tables):
+    spark.createDataFrame([(1, "a b", "en"), (2, "a b", "en")], "doc_id long, text string, lang string").write.parquet(f"{tables}/documents.parquet")
+    assert [r.doc_id for r in stages.run(spark, tables).collect()] == [1]

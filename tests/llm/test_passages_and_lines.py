@@ -143,3 +143,17 @@ def test_audit_names_exactly_the_damaged_records(spark):
     places = {(r.file, r.offset): r.page_id for r in digests.collect()}
     assert {places[r.file, r.offset]: r.damage for r in found} == {17: "changed", 44: "added", 91: "missing"}
     assert damaged_records(digests.limit(0), digests.limit(0)).count() == 0
+
+
+def test_a_lost_record_does_not_spoil_the_rest_of_its_file(spark):
+    rows = [(k % 2, k, f"record {k} ".encode() * (1 + k * 7919 % 9000)) for k in range(120)]
+    records = spark.createDataFrame(rows, "file long, page_id long, record binary")
+    broken = F.when(F.col("page_id") == 41, F.lit(b"?")).otherwise(F.col("record"))
+    replica = records.where("page_id NOT IN (7, 40, 119)").withColumn("record", broken)
+    ours, theirs = record_digests(records), record_digests(replica)
+    places = {(r.file, r.offset): r.page_id for r in ours.collect()}
+    found = damaged_records(ours, theirs).collect()
+    assert {places[r.file, r.offset]: r.damage for r in found} == {7: "missing", 40: "missing", 119: "missing", 41: "changed"}
+    assert {r.damage for r in damaged_records(theirs, ours).collect()} == {"added", "changed"}
+    swapped = ours.withColumn("offset", F.when(F.col("page_id") < 4, -F.col("offset") - 1).otherwise(F.col("offset")))
+    assert {r.damage for r in damaged_records(ours, swapped.withColumn("offset", F.abs("offset"))).collect()} <= {"moved"}

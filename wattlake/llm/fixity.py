@@ -3,7 +3,8 @@
 Every record of an archive file is hashed with its offset. The records that start in a
 range of ``RANGE`` bytes make a node, ``FANOUT`` neighbouring ranges the node above, and
 so on up to the file's root. Two replicas are compared root by root; only below nodes that
-differ are the next lower ones looked at, down to the damaged records.
+differ are the next lower ones looked at, down to single records. There the replicas are lined
+up by content, since a lost record moves all later ones of its file.
 """
 
 from __future__ import annotations
@@ -63,12 +64,11 @@ def _node(parts: Column) -> Column:
 def hash_tree(digests: DataFrame, height: int) -> list[DataFrame]:
     """Levels of the tree, (file, node, digest) each: ranges of ``RANGE`` bytes first, roots last."""
     place = F.floor(F.col("offset") / RANGE).alias("node")
-    levels = [digests.groupBy("file", place).agg(_node(F.struct("offset", "length", "digest")))]
+    levels = [kept(digests.groupBy("file", place).agg(_node(F.struct("offset", "length", "digest"))), "tree")]
     for _ in range(height):
         above = F.floor(F.col("node") / FANOUT).alias("above")
-        levels.append(
-            levels[-1].groupBy("file", above).agg(_node(F.struct("node", "digest"))).withColumnRenamed("above", "node")
-        )
+        level = levels[-1].groupBy("file", above).agg(_node(F.struct("node", "digest")))
+        levels.append(kept(level.withColumnRenamed("above", "node"), "tree"))
     return levels
 
 
@@ -76,9 +76,11 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which two replicas differ.
 
     Both sides have ``file``, ``offset``, ``length`` and ``digest``. Returns ``file``,
-    ``offset``, ``length``, ``damage`` (``changed``, ``missing`` from the replica or
-    ``added`` to it) and both digests, one row per differing record; equal replicas give
-    none. Rows without file or offset cannot be placed and are ignored. Rows repeated on
+    ``offset``, ``length``, ``damage`` (``changed``, ``missing`` from the replica,
+    ``added`` to it, or ``moved`` among the records that both have) and both digests, one row
+    per differing record; equal replicas give none. The offset is that of the original, or of
+    the replica for an added record. Records that only changed their offset, because others
+    before them did, are sound. Rows without file or offset cannot be placed and are ignored. Rows repeated on
     both sides count once.
     """
     sides = []
@@ -89,7 +91,7 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     height = 0
     while end // RANGE // FANOUT**height:
         height += 1
-    trees = [[kept(level, "tree") for level in hash_tree(side, height)] for side in sides]
+    trees = [hash_tree(side, height) for side in sides]
 
     suspects = None
     for ours, theirs in zip(*map(reversed, trees), strict=True):
@@ -99,19 +101,50 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
         pairs = ours.alias("a").join(theirs.withColumnRenamed("digest", "other"), ["file", "node"], "full")
         suspects = kept(pairs.where("NOT digest <=> other").select("file", "node"), "suspects")
     ours, theirs = (_below(side, F.floor(F.col("offset") / RANGE), suspects) for side in sides)
-    theirs = theirs.select("file", "offset", F.col("length").alias("replica_length"), F.col("digest").alias("replica_digest"))
-    damage = F.when(F.col("replica_digest").isNull(), "missing").when(F.col("digest").isNull(), "added")
-    return (
-        ours.join(theirs, ["file", "offset"], "full")
-        .where("NOT (digest <=> replica_digest AND length <=> replica_length)")
-        .select(
-            "file",
-            "offset",
-            F.coalesce("length", "replica_length").alias("length"),
-            damage.otherwise("changed").alias("damage"),
-            "digest",
-            "replica_digest",
-        )
+    return _lined_up(ours, theirs)
+
+
+def _lined_up(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Records that differ once equal ones are matched in order.
+
+    A record left over on each side, between the same two matched ones, is one that changed.
+    """
+    same = ["file", "length", "digest"]
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy("offset"))
+    joined = kept(
+        ours.withColumn("nth", nth).join(
+            theirs.withColumn("nth", nth).withColumnRenamed("offset", "replica_offset"), [*same, "nth"], "full"
+        ),
+        "matched-records",
+    )
+    matched = F.col("offset").isNotNull() & F.col("replica_offset").isNotNull()
+
+    def in_order(offset: str) -> DataFrame:
+        """One side's records, each with the number of matched ones before it."""
+        before = Window.partitionBy("file").orderBy(offset).rowsBetween(Window.unboundedPreceding, -1)
+        gap = F.coalesce(F.count_if(matched).over(before), F.lit(0))
+        return joined.where(F.col(offset).isNotNull()).withColumn("gap", gap)
+
+    def left_over(offset: str, *names: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("file", "gap").orderBy(offset)).alias("place")
+        values = [F.col(c).alias(name) for c, name in zip((offset, "length", "digest"), names, strict=True)]
+        return in_order(offset).where(~matched).select("file", "gap", place, *values)
+
+    old = left_over("offset", "offset", "length", "digest")
+    new = left_over("replica_offset", "replica_offset", "replica_length", "replica_digest")
+    damage = F.when(F.col("replica_digest").isNull(), "missing").when(F.col("digest").isNull(), "added").otherwise("changed")
+    found = old.join(new, ["file", "gap", "place"], "full").select(
+        "file",
+        F.coalesce("offset", "replica_offset").alias("offset"),
+        F.coalesce("length", "replica_length").alias("length"),
+        damage.alias("damage"),
+        "digest",
+        "replica_digest",
+    )
+    there = in_order("replica_offset").where(matched).select(*same, "nth", F.col("gap").alias("replica_gap"))
+    moved = in_order("offset").where(matched).join(there, [*same, "nth"]).where("gap <> replica_gap")
+    return found.unionByName(
+        moved.select("file", "offset", "length", F.lit("moved").alias("damage"), "digest", F.col("digest").alias("replica_digest"))
     )
 
 

@@ -81,30 +81,30 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, packed into few sequences.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` from 1 to ``capacity``; its other
-    columns are carried along. Sequences are filled from 0 without gaps and hold at most
+    columns are carried along, except for earlier places. Sequences are filled from 0 without gaps and hold at most
     ``capacity`` tokens. Rows that repeat doc_id and piece, or lack a doc_id, are packed
     like any other. An empty table gives an empty result.
     """
-    pieces = kept(pieces, "pieces")
+    carried = F.struct(*[c for c in pieces.columns if c not in ("sequence_id", "offset")]).alias("carried")
+    # The number tells apart rows that repeat doc_id and piece, or lack a doc_id.
+    number = F.monotonically_increasing_id().alias("number")
+    pieces = kept(pieces.select(carried, "doc_id", "piece", F.col("length").cast("long").alias("length"), number), "pieces")
     sizes = pieces.groupBy("length").count().collect()
     runs = packing_plan({r["length"]: r["count"] for r in sizes}, capacity)
     plan = np.array(runs, np.int64).reshape(-1, len(Run._fields))
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
 
     buckets = max(1, sum(r["count"] for r in sizes) // RANKED_TOGETHER)
-    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    counts = dealt.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("length").orderBy("_bucket")) - F.col("_n")
-    within = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece")) - 1
-    ranked = (
-        dealt.withColumn("_rank", within)
-        .join(counts.select("length", "_bucket", before.alias("_before")), ["length", "_bucket"])
-        .withColumn("_rank", F.col("_rank") + F.col("_before"))
-        .drop("_bucket", "_before")
+    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("number"), F.lit(buckets)))
+    counts = dealt.groupBy("length", "bucket").agg(F.count("*").alias("pieces"))
+    before = F.sum("pieces").over(Window.partitionBy("length").orderBy("bucket")) - F.col("pieces")
+    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "number")) - 1
+    ranked = dealt.withColumn("rank", within).join(
+        counts.select("length", "bucket", before.alias("before")), ["length", "bucket"]
     )
-    inputs = [F.col("length").cast("long"), F.col("_rank").cast("long")]
-    placed = computed(ranked, "_place", inputs, partial(_places, plan), "sequence_id long, offset long")
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    inputs = [F.col("length"), (F.col("rank") + F.col("before")).cast("long")]
+    placed = computed(ranked, "place", inputs, partial(_places, plan), "sequence_id long, offset long")
+    return placed.select("carried.*", "place.sequence_id", "place.offset")
 
 
 def _places(plan: np.ndarray, length: pa.Array, rank: pa.Array) -> dict:
