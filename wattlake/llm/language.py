@@ -199,30 +199,45 @@ def _joined(
     """Correct ``begins`` to the phrases of whole texts.
 
     A window that follows another is parsed from that one's last state, until a phrase
-    begins where one began before: from there on nothing changes. Where that never happens
-    the window ends in a new state, and the next one has its turn.
+    begins where one began before: from there on nothing changes. Most windows get there
+    soon. The few that don't, in texts that repeat themselves, are followed letter by letter.
     """
     width, flat = table.shape[1], table.ravel()
-    todo = np.flatnonzero(follows)
-    while len(todo):
-        lanes, state, changed = todo, end[todo - 1], []
-        for t in range(WINDOW):
-            over = size[lanes] == t
-            if over.any():
-                ended = lanes[over]
-                changed.append(ended[end[ended] != state[over]])
-                end[ended] = state[over]
-                lanes, state = lanes[~over], state[~over]
-            if not len(lanes):
-                break
-            place = start[lanes] + t
-            step = flat[state * width + coded[place]]
-            begun = step < 0
-            apart = ~(begun & begins[place])
-            begins[place] = begun
-            lanes, state = lanes[apart], np.where(begun, ~step, step)[apart]
-        changed.append(lanes[end[lanes] != state])
-        end[lanes] = state
-        todo = np.concatenate(changed) + 1
-        todo = todo[todo < len(start)]
-        todo = todo[follows[todo]]
+    lanes = np.flatnonzero(follows)
+    state, changed = end[lanes - 1], []
+    for t in range(WINDOW):
+        over = size[lanes] == t
+        if over.any():
+            changed.append(lanes[over][end[lanes[over]] != state[over]])
+            end[lanes[over]] = state[over]
+            lanes, state = lanes[~over], state[~over]
+        if not len(lanes):
+            break
+        place = start[lanes] + t
+        step = flat[state * width + coded[place]]
+        begun = step < 0
+        apart = ~(begun & begins[place])
+        begins[place] = begun
+        lanes, state = lanes[apart], np.where(begun, ~step, step)[apart]
+    changed.append(lanes[end[lanes] != state])
+    end[lanes] = state
+
+    steps, letters, marks = memoryview(flat), memoryview(np.ascontiguousarray(coded)), memoryview(begins.view(np.uint8))
+    for window in np.sort(np.concatenate(changed) + 1).tolist():
+        while window < len(start) and follows[window]:
+            now, at = int(end[window - 1]), int(start[window])
+            for place in range(at, at + int(size[window])):
+                now = steps[now * width + letters[place]]
+                if now < 0:
+                    now = ~now
+                    if marks[place]:
+                        break
+                    marks[place] = 1
+                else:
+                    marks[place] = 0
+            else:
+                if end[window] != now:
+                    end[window] = now
+                    window += 1
+                    continue
+            break
