@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlake.operators import double_declarations
 from wattlake.operators import quality as Q
 from wattlake.plans.common import CURRENT_SQL, current, records
 from wattlake.sources.lake import DATE, path_exists, snapshot_of
@@ -316,3 +317,8 @@ SELECT date_execution, valid_ratio, lag(date_execution) OVER (ORDER BY date_exec
        valid_ratio - lag(valid_ratio) OVER (ORDER BY date_execution) AS change,
        valid_ratio < 0.95 AS below_threshold
 FROM r"""
+
+
+def likely_double_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buildings probably declared more than once in a snapshot, and the consumption counted too often."""
+    return double_declarations.likely_double_declarations(current(spark, tables_dir))
