@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
-from wattlake.operators.comparisons import exact_medians
+from wattlake.operators.comparisons import exact_medians, restated_kpis
 from wattlake.operators.snapshots import DATA_COLUMNS
 from wattlake.operators.versions import repaired_consumption
 from wattlake.plans import comparison_queries as q
@@ -79,6 +79,19 @@ def test_restated_kpis_are_those_that_later_landings_changed(spark, data_case):
     assert_same_rows(spark_rows(result), expected, key=(0, 1))
 
 
+def test_restated_run_dates_are_picked_without_shuffling_their_rows(spark):
+    rows = spark.range(2000).selectExpr(
+        "DATE'2025-03-01' AS date_execution", "'a.csv' AS source_file",
+        "if(id < 1000, timestamp'2025-03-01 06:00:00 UTC', timestamp'2025-03-09 06:00:00 UTC') AS landed_at",
+        "concat('c', id % 2) AS categorie_activite", "1L AS nombre_declaration", "10D AS surface_declaree",
+        "if(id < 1000 OR id % 2 = 0, 5D, 7D) AS consommation_declaree",
+    )
+    found = restated_kpis(rows, "2025-03-08 00:00:00")
+    assert [(r["categorie_activite"], r["old_consumption"], r["new_consumption"]) for r in found.collect()] == [("c1", 2500.0, 3500.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(landed_at" not in plan  # the list of dates is at hand, not part of the plan
+
+
 def test_missing_consumption_is_taken_only_from_agreeing_rows(spark):
     # Made-up declarations: an agreed value, two values, no earlier row, and a present value.
     names = ["date_execution", *DATA_COLUMNS]

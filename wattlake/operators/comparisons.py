@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.kpi import CATEGORY, CONSUMPTION, DATE, SURFACE, category_kpis, exact_sum, usable_rows
 from wattlake.operators.snapshots import since_timestamp
-from wattlake.sources.lake import LANDED, current_snapshot, landings
+from wattlake.sources.lake import LANDED, current_snapshot
+from wattlake.sources.workspace import stored
 
 DEPARTMENT = "code_departement"
 YEAR = "annee_consommation"
@@ -161,8 +162,11 @@ def restated_kpis(records: DataFrame, as_of: str) -> DataFrame:
     dates that had landed by then and landed again later are read.
     """
     then = since_timestamp(as_of)
-    landed = landings(records).groupBy(DATE).agg(F.min(LANDED).alias("first"), F.max(LANDED).alias("last"))
-    again = records.join(landed.where((F.col("first") <= then) & (F.col("last") > then)), DATE, "left_semi")
+    landed = records.groupBy(DATE).agg(F.min(LANDED).alias("first"), F.max(LANDED).alias("last"))
+    # Stored, the list is known to be small: rows are then picked where they are read, and
+    # no task has to take in a whole run date.
+    dates = stored(landed.where((F.col("first") <= then) & (F.col("last") > then)).select(DATE), "restated-dates")
+    again = records.join(dates, DATE, "left_semi")
     measures = {"declarations": "nb_declarations", "consumption": "total_consumption", "intensity": "avg_consumption_m2"}
 
     def side(name: str, rows: DataFrame) -> DataFrame:
