@@ -1,8 +1,11 @@
 """Quality queries against their DuckDB statements, plus the laws between them."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_matches_sql
+from wattlake.operators import quality as Q
 from wattlake.plans import quality_queries as q
 
 CASES = [
@@ -63,3 +66,25 @@ def test_quarantine_and_valid_tables_split_every_snapshot(spark, sf_dir, scratch
     assert {str(d): bad.get(d, 0) for d in ratio} == {str(d): t - v for d, (t, v) in ratio.items()}
     assert kept == {str(d): v for d, (t, v) in ratio.items() if v}
     assert quarantined.where(F.size("reasons") == 0).count() == 0
+
+
+def test_tuples_are_compared_by_value_and_counted_without_their_texts(spark):
+    rules = Q.RuleSet("made up", critical=("a", "b", "x"), numeric=())
+    rows = spark.createDataFrame(
+        [
+            ("p", None, 1.0), (None, "p", 1.0),  # a missing value in another place is another tuple
+            ("q", "r", 0.0), ("q", "r", -0.0),
+            ("s", "t", float("nan")), ("s", "t", float("nan")),
+            ("u", "v", 1.0), ("uv", "", 1.0), ("", "uv", 1.0),
+        ],
+        "a string, b string, x double",
+    ).selectExpr("DATE'2025-01-01' AS date_execution", "*")
+    plain = Q.RuleSet("one column", critical=("a",), numeric=())
+    one, many = Q.valid_counts(rows, rules), Q.valid_counts_many(rows, {r.name: r for r in (rules, plain)})
+    assert one.first()[1:3] == (3, 9)
+    assert {r["rule_set"]: (r["valid_rows"], r["total_rows"]) for r in many.collect()} == {"made up": (3, 9), "one column": (4, 9)}
+    copies = rows.where("a IN ('p', 'q') OR a IS NULL")
+    assert Q.rule_failures(copies, rules).where("rule = 'unique'").first()["failing_rows"] == 2
+    for counts in (one, many):
+        shuffled = re.findall(r"hashpartitioning\((.*?), \d+\)", counts._jdf.queryExecution().executedPlan().toString())
+        assert shuffled and not any(re.search(r"\b[abx]#", keys) for keys in shuffled)
