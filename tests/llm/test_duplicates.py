@@ -87,6 +87,21 @@ def test_near_copies_match_brute_force(spark, monkeypatch, words, percent, block
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_texts_are_read_twice_however_large_their_groups_are(spark, monkeypatch):
+    monkeypatch.setattr(method, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(method, "REPRESENTATIVES", 2)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        read.add(1)
+        return text
+
+    texts = [" ".join(f"w{i}" if i != changed else "other" for i in range(60)) for changed in range(20)]
+    docs = documents(spark, texts).withColumn("text", F.udf(count, "string")("text"))
+    assert {r.component_id for r in near_duplicates(docs, 3, 0.85).collect()} == {0}
+    assert read.value <= 2 * len(texts)
+
+
 def test_sketches_estimate_from_the_smallest_values_of_the_union():
     draw = np.random.default_rng(4)
     sets = []
