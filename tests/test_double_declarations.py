@@ -8,7 +8,9 @@ from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from wattlake.operators import double_declarations as D
 from wattlake.operators.double_declarations import likely_double_declarations
 from wattlake.plans import quality_queries as q
 from wattlake.plans.common import current
@@ -109,3 +111,12 @@ def test_limits_odd_values_and_no_rows(spark):
     assert_same(found, by_all_pairs(rows))
     assert [(r.code_departement, r.declarations) for r in sorted(found)] == [("01", 2), ("04", 2), ("07", 2)]
     assert likely_double_declarations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_classes_are_sent_to_few_cells(spark):
+    rows = spark.range(2000).selectExpr(
+        "DATE'2025-03-01' AS date_execution", "2020L AS annee_consommation", "'75' AS code_departement",
+        "DATE'2020-05-01' AS reading_day", "'shop' AS name", "exp(id * 0.0037) AS area", "exp(id * 0.0053) AS kwh",
+    )
+    classes = D._classes(rows).withColumn("id", F.monotonically_increasing_id())
+    assert D._within_reach(classes).count() < 2.5 * classes.count()
