@@ -11,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from wattlake.functions.text import NULL_TOKENS
 from wattlake.plans import landing_queries as q
-from wattlake.sources.landed_csv import CSV_COLUMNS, landed_records, field_text
+from wattlake.sources.landed_csv import CSV_COLUMNS, field_text, header_fields, landed_records
 
 INT_RE = re.compile(r"^[+-]?\d+\Z")
 DEC_RE = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\Z")
@@ -152,3 +152,25 @@ def test_colliding_header_is_rejected(spark, scratch):
     assert colliding_files(landed) == ["dup.csv"]
     with pytest.raises(HeaderCollisionError):
         ingest(spark, landed, f"{scratch}/collide_lake")
+
+
+def test_headers_are_read_from_the_start_of_a_file(spark, capsys):
+    # Texts made up for the test.
+    texts = {
+        "plain": "a,b\n1,2\n",
+        "marked": "\ufeff\r\n\n a ,b\r\n1,2\r\n",
+        "quoted": '"a\r\nb","c, ""d"""\r\n1,2',
+        "blank": "\r\n\n",
+        "empty": "",
+    }
+    files = spark.createDataFrame([(n, None, t) for n, t in texts.items()], "file_name string, run_date date, content string")
+    headers = header_fields(files)
+    names = {(r.file_name, r.position): r.raw_name for r in headers.collect()}
+    assert names == {
+        ("plain", 1): "a", ("plain", 2): "b",
+        ("marked", 1): " a ", ("marked", 2): "b",
+        ("quoted", 1): "a\nb", ("quoted", 2): 'c, "d"',
+    }
+    # The rest of the text is not rewritten for it.
+    headers.explain()
+    assert "replace(content" not in capsys.readouterr().out

@@ -37,6 +37,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"?+'
 # One CSV record that is not a blank line: fields with commas between them.
 _FIELD = rf'(?:{_QUOTED})?+[^,\n]*+'
 RECORD_PATTERN = rf'(?<![^\n])(?=[^\n]){_FIELD}(?:,{_FIELD})*+'
+# The start of a file as it lands, up to the end of its first record.
+_START = rf'\A\ufeff?+(?:\r?\n)*+{_FIELD}(?:,{_FIELD})*+\n?'
 # One field of a record that has been prefixed with a comma.
 FIELD_PATTERN = rf',((?:{_QUOTED})?+[^,]*+)'
 
@@ -58,8 +60,8 @@ MEASURE_COLUMNS = ("annee_consommation", "nombre_declaration", "surface_declaree
 
 
 def _clean_text(content: Column) -> Column:
-    no_bom = F.regexp_replace(content, "^\ufeff", "")
-    return F.regexp_replace(no_bom, "\r\n", "\n")
+    no_bom = F.when(F.startswith(content, F.lit("\ufeff")), F.substr(content, F.lit(2))).otherwise(content)
+    return F.replace(no_bom, F.lit("\r\n"), F.lit("\n"))
 
 
 def split_fields(record: Column) -> Column:
@@ -128,8 +130,11 @@ def landed_records(landed: DataFrame) -> DataFrame:
 
 
 def _header(content: Column) -> Column:
-    """The unquoted header fields of a file's text; NULL when the file has none."""
-    first = F.regexp_extract(_clean_text(content), RECORD_PATTERN, 0)
+    """The unquoted header fields of a file's text; NULL when the file has none.
+
+    Only the start of the text is cleaned, however long the file is.
+    """
+    first = F.regexp_extract(_clean_text(F.regexp_extract(content, _START, 0)), RECORD_PATTERN, 0)
     return F.when(first != "", F.transform(split_fields(first), unquote_field))
 
 
