@@ -1,9 +1,14 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python runs per row."""
 
+import pytest
+
+from tests.compare import assert_same_rows, spark_rows
+from wattlake.operators import quality as Q
 from wattlake.operators.kpi import daily_summary
 from wattlake.plans import kpi_queries as kq
 from wattlake.plans import quality_queries as qq
 from wattlake.plans import snapshot_queries as sq
+from wattlake.plans import warehouse_queries as wq
 from wattlake.plans.common import current
 
 
@@ -64,3 +69,22 @@ def test_records_are_not_shuffled_to_find_the_current_snapshot(spark, sf_dir):
     above, below = final.split("BroadcastHashJoin", 1)
     assert "SortMergeJoin" not in final and "Exchange hashpartitioning" in above
     assert "Exchange hashpartitioning" not in below
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        wq.backfill_all_snapshots,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_tuples_are_counted_by_as_many_tasks_as_the_rows_need(spark, small_dir, monkeypatch, query):
+    expected = spark_rows(query(spark, small_dir))
+    plans = []
+    count = Q.count_tuples
+    monkeypatch.setattr(Q, "count_tuples", lambda *a, **kw: plans.append(_plan(df := count(*a, **kw))) or df)
+    rows = spark.read.parquet(f"{small_dir}/consumption_records.parquet").count()
+    monkeypatch.setattr(Q, "ROWS_PER_TASK", rows // 30)
+    assert_same_rows(spark_rows(query(spark, small_dir)), expected)
+    tasks = -(-rows // (rows // 30))
+    assert [f", {tasks}), REPARTITION_BY_NUM" in plan for plan in plans] == [True]
