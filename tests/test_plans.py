@@ -75,6 +75,7 @@ def test_records_are_not_shuffled_to_find_the_current_snapshot(spark, sf_dir):
     "query",
     [
         wq.backfill_all_snapshots,
+        wq.quality_ratio_history,
     ],
     ids=lambda query: query.__name__,
 )
