@@ -5,6 +5,7 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from wattlake.operators import quality as Q
 from wattlake.operators.kpi import daily_summary
+from wattlake.plans import jobs
 from wattlake.plans import kpi_queries as kq
 from wattlake.plans import quality_queries as qq
 from wattlake.plans import snapshot_queries as sq
@@ -76,6 +77,7 @@ def test_records_are_not_shuffled_to_find_the_current_snapshot(spark, sf_dir):
     [
         wq.backfill_all_snapshots,
         wq.quality_ratio_history,
+        jobs.report_history,
     ],
     ids=lambda query: query.__name__,
 )
