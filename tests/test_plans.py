@@ -78,6 +78,7 @@ def test_records_are_not_shuffled_to_find_the_current_snapshot(spark, sf_dir):
         wq.backfill_all_snapshots,
         wq.quality_ratio_history,
         jobs.report_history,
+        qq.dq_gate,
     ],
     ids=lambda query: query.__name__,
 )
