@@ -79,6 +79,7 @@ def test_records_are_not_shuffled_to_find_the_current_snapshot(spark, sf_dir):
         wq.quality_ratio_history,
         jobs.report_history,
         qq.dq_gate,
+        qq.dq_valid_ratio,
     ],
     ids=lambda query: query.__name__,
 )
