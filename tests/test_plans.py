@@ -80,6 +80,7 @@ def test_records_are_not_shuffled_to_find_the_current_snapshot(spark, sf_dir):
         jobs.report_history,
         qq.dq_gate,
         qq.dq_valid_ratio,
+        qq.quality_trend,
     ],
     ids=lambda query: query.__name__,
 )
