@@ -77,6 +77,7 @@ def test_records_are_not_shuffled_to_find_the_current_snapshot(spark, sf_dir):
     [
         wq.backfill_all_snapshots,
         wq.quality_ratio_history,
+        wq.warehouse_drift,
         jobs.report_history,
         qq.dq_gate,
         qq.dq_valid_ratio,
